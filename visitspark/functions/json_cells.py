@@ -112,6 +112,15 @@ def with_parsed(df: DataFrame, cells: list[str], suffix: str = "__v") -> DataFra
     return df.select("*", *[parse_object(c).alias(c + suffix) for c in cells])
 
 
+# Members that hold nested objects; their text keeps the export's key order.
+NESTED_KEYS = {"adwordsClickInfo"}
+
+
+def nested_text(cell: str | Column, parsed: str | Column, key: str) -> Column:
+    """JSON text of a nested member as written (key order kept), for valid cells only."""
+    return F.when(_col(parsed).isNotNull(), F.get_json_object(_col(cell), _path(key)))
+
+
 def leaf_columns(cell: str, keys: list[str], suffix: str = "__v",
                  numeric: set[str] | None = None) -> list[Column]:
     """``<cell>_<key>`` leaf columns read from the parsed VARIANT of ``cell``."""
@@ -119,7 +128,12 @@ def leaf_columns(cell: str, keys: list[str], suffix: str = "__v",
     parsed = F.col(cell + suffix)
     out = []
     for key in keys:
-        value = leaf_number(parsed, key) if key in numeric else leaf_text(parsed, key)
+        if key in numeric:
+            value = leaf_number(parsed, key)
+        elif key in NESTED_KEYS:
+            value = nested_text(cell, parsed, key)
+        else:
+            value = leaf_text(parsed, key)
         out.append(value.alias(f"{cell}_{key}"))
     return out
 
@@ -136,6 +150,7 @@ def flatten_declared(df: DataFrame, spec: dict[str, list[str]] | None = None,
     numeric = numeric or {}
     cells = list(spec)
     keep = keep if keep is not None else [c for c in df.columns if c not in DECLARED_KEYS]
+    # Raw cells stay available for nested members read as written.
     parsed = with_parsed(df, cells)
     leaves = []
     for cell in cells:

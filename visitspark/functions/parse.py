@@ -54,4 +54,4 @@ def parse_long(text: str | Column) -> Column:
 def parse_compact_date(text: str | Column) -> Column:
     """``yyyyMMdd`` text to a date; null when it is not a valid calendar day."""
     c = _col(text)
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
