@@ -115,3 +115,23 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     from visitspark.operators.numbering import seeded_uniform
     cols = [F.col(c) for c in df.columns]
     return df.where(seeded_uniform(*cols, seed=seed) < F.lit(fraction))
+
+
+def make_finite(df: DataFrame, columns: list[str], fill: float = 0.0, big: float = 99999.0) -> DataFrame:
+    """Null and NaN become ``fill``; +/-infinity become +/-``big``; one projection."""
+    out = []
+    for c in df.columns:
+        if c in columns:
+            v = F.col(c).cast("double")
+            out.append(F.when(v.isNull() | F.isnan(v), F.lit(fill))
+                       .when(v == float("inf"), F.lit(big))
+                       .when(v == float("-inf"), F.lit(-big))
+                       .otherwise(v).alias(c))
+        else:
+            out.append(F.col(c))
+    return df.select(*out)
+
+
+def split_labeled(df: DataFrame, label: str = "target") -> DataFrame:
+    """Adds ``is_train``: the row has a label; the two parts together are the whole table."""
+    return df.withColumn("is_train", F.col(label).isNotNull())

@@ -149,3 +149,50 @@ def minmax_scale(rows: DataFrame, bounds: dict[str, tuple[float, float]]) -> Dat
         else:
             out.append(F.col(c))
     return rows.select(*out)
+
+
+def category_dictionary(rows: DataFrame, columns: list[str], missing: str = "nan") -> DataFrame:
+    """(column, value, code) for many text columns at once: codes 0.. in sorted order per column.
+
+    One unpivot, one distinct and one bucketed numbering for all columns; codes
+    restart at 0 for each column by subtracting the column's first index.
+    """
+    long = rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit(missing)).alias(c) for c in columns]) \
+        .unpivot([], columns, "column", "value").distinct()
+    bucket = F.concat_ws("\u0000", F.col("column"), F.substring("value", 1, 1))
+    numbered = ordered_index(long, bucket, [F.col("column"), F.col("value")], "_i")
+    first = numbered.groupBy("column").agg(F.min("_i").alias("_first"))
+    return numbered.join(F.broadcast(first), "column").select(
+        "column", "value", (F.col("_i") - F.col("_first")).alias("code"))
+
+
+def encode_categories(rows: DataFrame, columns: list[str], dictionary: DataFrame, missing: str = "nan",
+                      suffix: str = "") -> DataFrame:
+    """Replace text columns by their double codes from ``dictionary``.
+
+    Small dictionaries (checked size) become inline maps inside one projection;
+    larger ones are joined column by column (hot values are split by adaptive
+    execution).  Unknown values get -1.
+    """
+    n = dictionary.count()
+    if n <= INLINE_LIMIT:
+        maps: dict[str, list] = {c: [] for c in columns}
+        for r in dictionary.collect():
+            maps[r["column"]].extend([F.lit(r["value"]), F.lit(float(r["code"]))])
+        out = []
+        for c in rows.columns:
+            if c in maps:
+                value = F.coalesce(F.col(c).cast("string"), F.lit(missing))
+                code = F.element_at(F.create_map(*maps[c]), value) if maps[c] else F.lit(None)
+                out.append(F.coalesce(code.cast("double"), F.lit(-1.0)).alias(c + suffix))
+            else:
+                out.append(F.col(c))
+        return rows.select(*out)
+    result = rows
+    for c in columns:
+        d = dictionary.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
+        result = (result.withColumn("_v", F.coalesce(F.col(c).cast("string"), F.lit(missing)))
+                  .join(d, "_v", "left")
+                  .withColumn(c + suffix, F.coalesce(F.col("_c").cast("double"), F.lit(-1.0)))
+                  .drop("_v", "_c"))
+    return result

@@ -95,3 +95,29 @@ def average_folds(fold_predictions: DataFrame, key: list[str] | str = "row_id",
     p = F.col(prediction)
     return fold_predictions.groupBy(*keys).agg(
         F.avg(F.when(p < 0, F.lit(0.0)).otherwise(p)).alias(prediction))
+
+
+def pad_slots(df: DataFrame, width: int, cap: int, prefix: str = "pred_") -> DataFrame:
+    """Add null slot columns ``width..cap-1`` so the schema does not depend on the data."""
+    return df.select("*", *[F.lit(None).cast("double").alias(f"{prefix}{i}") for i in range(width, cap)])
+
+
+def visitor_table(sessions: DataFrame, predictions: DataFrame, features: list[str], width: int,
+                  cap: int | None = None, keys: list[str] = SPLIT_VISITOR, label: str | None = "label",
+                  value: str = "q") -> DataFrame:
+    """The level-2 visitor table: feature roll-ups, prediction slots and summaries, label.
+
+    ``sessions`` holds keys, the session features and (train rows) ``label``
+    per row; ``predictions`` holds keys, ``visitStartTime``, ``row_id`` and the
+    revenue-scale prediction ``value``.  All parts are aggregates on the same
+    keys, joined once each.
+    """
+    cap = cap or width
+    roll = visitor_rollup(sessions, features, keys)
+    if label:
+        lab = sessions.groupBy(*keys).agg(
+            F.when(F.col("is_train"), F.log1p(F.coalesce(F.sum(label), F.lit(0.0)))).alias("target"))
+        roll = roll.join(lab, keys)
+    slots = pad_slots(prediction_slots(predictions, width, value, keys), width, cap)
+    summary = prediction_summary(predictions, value, cap, keys)
+    return roll.join(slots, keys, "left").join(summary, keys, "left")
