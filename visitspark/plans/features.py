@@ -104,11 +104,11 @@ def drop_uninformative(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(c,) for c in listed], "column string")
 
 
-def ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_typed(spark: SparkSession, data_dir: str, row_id: bool = False) -> DataFrame:
     """Both splits flattened, leaves typed over both splits together, keywords sanitised."""
     keep = ["is_train", "fullVisitorId", "sessionId", "visitId", "visitStartTime", "visitNumber", "date",
-            "channelGrouping", "socialEngagementType"]
-    sessions = read_sessions(spark, data_dir)
+            "channelGrouping", "socialEngagementType"] + (["row_id"] if row_id else [])
+    sessions = read_sessions(spark, data_dir, row_id=row_id)
     found = discover_keys(sessions, FLATTENED)
     spec = {c: found[c] for c in FLATTENED}
     spec.update(EXTRACTED)
