@@ -16,7 +16,7 @@ from visitspark.functions.json_cells import leaf_text, parse_object
 from visitspark.operators import encoders, joins, windows
 from visitspark.operators.numbering import seeded_uniform
 from visitspark.plans import features as ft
-from visitspark.session import scratch_path
+from visitspark.session import materialize, scratch_path
 from visitspark.sources import flat_text, keyed, stores
 from visitspark.sources.report import REPORT_VALUES, parse_report
 from visitspark.sources.tables import SCORE, SESSION_SCHEMA, TRAIN, read_report_raw, read_sessions
@@ -94,7 +94,8 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _typed_with_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ft.ingest_typed(spark, data_dir, row_id=True)
+    """Typed flat sessions with file positions, parsed once and read back from the checkpoint folder."""
+    return materialize(ft.ingest_typed(spark, data_dir, row_id=True), "typed-sessions")
 
 
 def _with_gaps(df: DataFrame) -> DataFrame:

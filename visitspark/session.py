@@ -64,3 +64,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` under the shared checkpoint folder and return it read back.
+
+    Used where a parsed table feeds several passes: the JSON work runs once,
+    later passes read compact columns, and the lineage is cut so a lost
+    executor re-reads files instead of recomputing the parse.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -118,8 +118,21 @@ def read_sessions_table(spark: SparkSession, data_dir: str, name: str,
                       "row_id" if row_id else None)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    Session rows carry kilobytes of JSON text, so per-row parsing dominates; an
+    export stored as a few unsplittable row groups would otherwise run on a few
+    tasks.  Large inputs already have many splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_sessions(spark: SparkSession, data_dir: str, row_id: bool = False,
-                  splits: tuple[str, ...] = (TRAIN, SCORE)) -> DataFrame:
+                  splits: tuple[str, ...] = (TRAIN, SCORE), spread_rows: bool = False) -> DataFrame:
     """Both session exports as one table tagged by ``is_train``.
 
     Rows are kept exactly as exported (repeats included).  With ``row_id`` each
@@ -133,7 +146,7 @@ def read_sessions(spark: SparkSession, data_dir: str, row_id: bool = False,
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out
+    return spread(out) if spread_rows else out
 
 
 def read_report_raw(spark: SparkSession, data_dir: str, row_id: bool = False) -> DataFrame:
