@@ -27,7 +27,17 @@ def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="error").transform(df)
 
 
+def _checkpointing() -> None:
+    """Tree learners checkpoint node ids every few rounds; make sure the folder is set."""
+    from pyspark.sql import SparkSession
+    from visitspark.session import checkpoint_dir
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        checkpoint_dir(spark)
+
+
 def regressor(rounds: int, label: str = "label", seed: int = 7, **params) -> GBTRegressor:
+    _checkpointing()
     settings = dict(DEFAULT_TREE)
     settings.update(params)
     return GBTRegressor(featuresCol="features", labelCol=label, predictionCol="raw", maxIter=rounds,
@@ -35,6 +45,7 @@ def regressor(rounds: int, label: str = "label", seed: int = 7, **params) -> GBT
 
 
 def classifier(rounds: int, label: str = "label", seed: int = 7, **params) -> GBTClassifier:
+    _checkpointing()
     settings = dict(DEFAULT_TREE)
     settings.update(params)
     model = GBTClassifier(featuresCol="features", labelCol=label, predictionCol="raw_class", maxIter=rounds,

@@ -162,6 +162,7 @@ def category_dictionary(rows: DataFrame, columns: list[str], missing: str = "nan
     bucket = F.concat_ws("\u0000", F.col("column"), F.substring("value", 1, 1))
     numbered = ordered_index(long, bucket, [F.col("column"), F.col("value")], "_i")
     first = numbered.groupBy("column").agg(F.min("_i").alias("_first"))
+    # One row per encoded column: its size is the length of ``columns``.
     return numbered.join(F.broadcast(first), "column").select(
         "column", "value", (F.col("_i") - F.col("_first")).alias("code"))
 

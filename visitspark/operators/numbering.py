@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 2_000_000
+
 
 def ordered_index(df: DataFrame, bucket: Column, order: list[Column], name: str = "index") -> DataFrame:
     """Add a 0-based position in the order ``(bucket, *order)``.
@@ -27,7 +29,9 @@ def ordered_index(df: DataFrame, bucket: Column, order: list[Column], name: str
     offsets = counts.select("_nb", F.coalesce(F.sum("_nc").over(before), F.lit(0)).alias("_no"))
     local = Window.partitionBy("_nb").orderBy(*order)
     numbered = data.withColumn("_nr", F.row_number().over(local))
-    return (numbered.join(F.broadcast(offsets), "_nb")
+    # One row per bucket: broadcast once its size is counted, else a shuffle join.
+    side = F.broadcast(offsets) if offsets.count() <= BROADCAST_ROWS else offsets
+    return (numbered.join(side, "_nb")
             .withColumn(name, (F.col("_no") + F.col("_nr") - 1).cast("long"))
             .drop("_nb", "_no", "_nr"))
 
@@ -43,7 +47,7 @@ def seeded_uniform(*cols: Column, seed: int = 0) -> Column:
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left",
-           broadcast_rows: int = 2_000_000) -> DataFrame:
+           broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join a lookup table to rows, broadcasting it only when its size is checked small.
 
     Larger tables use a shuffle join, where adaptive execution splits hot keys.

@@ -100,13 +100,16 @@ def with_file_position(df: DataFrame, name: str = "row_id") -> DataFrame:
     (one row per file, so it is broadcast safely) supplies each file's offset.
     """
     index = F.col("_metadata.row_index")
-    if len(df.inputFiles()) <= 1:
+    n_files = len(df.inputFiles())
+    if n_files <= 1:
         return df.withColumn(name, index)
     files = df.select(F.col("_metadata.file_path").alias("_file")).groupBy("_file").count()
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    # The offset table has exactly one row per input file, a size known from the listing.
+    side = F.broadcast(offsets) if n_files <= 1_000_000 else offsets
     return (df.withColumn("_file", F.col("_metadata.file_path"))
-            .join(F.broadcast(offsets), "_file")
+            .join(side, "_file")
             .withColumn(name, F.col("_offset") + index)
             .drop("_file", "_offset"))
 
