@@ -18,8 +18,10 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# MLlib gives the first tree full weight, so leaves need enough rows not to chase rare
+# large labels (revenue is present in about 1% of sessions).
 DEFAULT_TREE = {"maxDepth": 5, "maxBins": 32, "stepSize": 0.1, "subsamplingRate": 1.0,
-                "featureSubsetStrategy": "all", "minInstancesPerNode": 1}
+                "featureSubsetStrategy": "all", "minInstancesPerNode": 20}
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:

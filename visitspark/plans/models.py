@@ -149,7 +149,7 @@ def holdout_baseline_fit(spark: SparkSession, data_dir: str, cutoff: str = "2024
         train = data.where(F.col("is_train"))
         fit = boosting.fit_with_patience(train.where(~F.col("_late")), train.where(F.col("_late")), "y",
                                          max_rounds, patience, start=patience + 32, seed=seed,
-                                         maxDepth=4, stepSize=0.2)
+                                         maxDepth=3, stepSize=0.1)
         zero = train.where(F.col("_late")).agg(F.sqrt(F.avg(F.col("y") * F.col("y")))).first()[0]
     finally:
         data.unpersist()
