@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from visitspark.operators.numbering import attach, ordered_index
 
-INLINE_LIMIT = 50_000
+# Dictionaries up to this many entries are inlined into the projection as literal maps.
+INLINE_LIMIT = 20_000
 
 
 def rare_value_dictionary(score_rows: DataFrame, columns: list[str], limit: int) -> DataFrame:
@@ -192,8 +193,7 @@ def encode_categories(rows: DataFrame, columns: list[str], dictionary: DataFrame
     result = rows
     for c in columns:
         d = dictionary.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
-        result = (result.withColumn("_v", F.coalesce(F.col(c).cast("string"), F.lit(missing)))
-                  .join(d, "_v", "left")
+        result = (attach(result.withColumn("_v", F.coalesce(F.col(c).cast("string"), F.lit(missing))), d, ["_v"])
                   .withColumn(c + suffix, F.coalesce(F.col("_c").cast("double"), F.lit(-1.0)))
                   .drop("_v", "_c"))
     return result

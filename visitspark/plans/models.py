@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from visitspark.functions.calendar import calendar_columns
 from visitspark.functions.json_cells import flatten_declared
+from visitspark.functions.measures import with_totals
 from visitspark.functions.target import revenue_from_log
 from visitspark.operators import boosting, columns, encoders, metrics, rollup
 from visitspark.operators.folds import group_kfold, shuffled_kfold
 from visitspark.operators.numbering import seeded_uniform
-from visitspark.session import scratch_path
+from visitspark.session import materialize, scratch_path
 from visitspark.sources import stores
 from visitspark.sources.tables import TRAIN, read_applicants, read_sessions
 
@@ -75,6 +76,8 @@ def session_model_frame(sessions: DataFrame, categories: dict[str, list[str]], c
     if start_time:
         framed = framed.withColumn("start_time", F.col("visitStartTime").cast("double"))
         extra.append("start_time")
+    # The JSON cells are parsed once here; dictionary jobs and fits read the written columns.
+    framed = materialize(framed, "model-frame")
     dictionary = encoders.category_dictionary(framed, cat_cols)
     coded = encoders.encode_categories(framed, cat_cols, dictionary)
     return ModelFrame(coded, numeric + ["visit_number"] + extra + cat_cols)
@@ -179,6 +182,7 @@ def cross_fit_boosted(data: DataFrame, features: list[str], label: str, k: int,
     model input, which the caller unpersists once the predictions are saved.
     """
     assembled = boosting.assemble(data, features).select("is_train", "fold", *key, label, "features").persist()
+    assembled.count()  # fill the cache once before the concurrent fits read it
     train = assembled.where(F.col("is_train"))
     score = assembled.where(~F.col("is_train"))
 
@@ -211,7 +215,10 @@ class SessionLevel:
 
 def session_level_cross_fit_run(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 20,
                                 seed: int = 42, store: str | None = None, model_name: str = "session_gbt") -> SessionLevel:
-    frame = _compact_frame(spark, data_dir)
+    """Level 1 on the holdout model's session features (channel, device, geography, traffic
+    source, totals, visit number and start time), folds grouped by visitor."""
+    frame = session_model_frame(read_sessions(spark, data_dir, row_id=True), BASELINE_CATEGORIES,
+                                start_time=True)
     rows = frame.rows
     folds = group_kfold(rows.where(F.col("is_train")), "fullVisitorId", k, seed).persist()
     data = rows.join(folds, "fullVisitorId", "left")
@@ -243,29 +250,31 @@ class VisitorLevel:
 
 
 def _visitor_features(spark: SparkSession, data_dir: str, level1: SessionLevel, cap: int = 12):
-    sessions = read_sessions(spark, data_dir, row_id=True)
-    frame = session_model_frame(sessions, {}, calendar=False)
-    base = frame.rows.select("is_train", "row_id", "fullVisitorId", "visitStartTime",
-                             F.col("totals_hits").alias("hits"), F.col("totals_pageviews").alias("pageviews"),
-                             F.col("visit_number").alias("visitNumber"), F.expm1("y").alias("revenue"))
-    pred = level1.predictions
-    per_row = rollup.average_folds(pred, ["is_train", "row_id"], "prediction")
+    """Visitor table from session measures and level-1 predictions (fold-averaged for score rows)."""
+    sessions = with_totals(read_sessions(spark, data_dir, row_id=True),
+                           ("hits", "pageviews", "transactionRevenue"))
+    base = sessions.select("is_train", "row_id", "fullVisitorId", "visitStartTime",
+                           F.coalesce("hits", F.lit(0.0)).alias("hits"),
+                           F.coalesce("pageviews", F.lit(0.0)).alias("pageviews"),
+                           F.col("visitNumber").cast("double").alias("visitNumber"),
+                           F.col("revenue").alias("label"))
+    per_row = rollup.average_folds(level1.predictions, ["is_train", "row_id"], "prediction")
     with_pred = base.join(per_row, ["is_train", "row_id"], "left").withColumn(
         "q", revenue_from_log(F.coalesce(F.col("prediction"), F.lit(0.0))))
     width = rollup.slot_width(with_pred, cap)
-    table = rollup.visitor_table(with_pred.withColumnRenamed("revenue", "label"), with_pred,
-                                 ["hits", "pageviews", "visitNumber"], width, cap)
+    table = rollup.visitor_table(with_pred, with_pred, ["hits", "pageviews", "visitNumber"], width, cap)
     feats = [c for c in table.columns if c not in ("is_train", "fullVisitorId", "target")]
     return columns.make_finite(table, feats), feats
 
 
-def two_level_model_run(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 30, seed: int = 42,
+def two_level_model_run(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 20, seed: int = 42,
                         out_dir: str | None = None) -> VisitorLevel:
     level1 = session_level_cross_fit_run(spark, data_dir, k=k, seed=seed)
     table, feats = _visitor_features(spark, data_dir, level1)
     data = table.join(level1.folds, "fullVisitorId", "left").withColumn(
         "fold", F.when(F.col("is_train"), F.col("fold")))
     long, imps, cached = cross_fit_boosted(data, feats, "target", k, rounds, seed, ["fullVisitorId"], maxDepth=4)
+    # Importances are per fold and feature; the level-2 model has a few dozen features.
     out_dir = out_dir or scratch_path(spark, "two-level")
     stores.save_predictions(long, f"{out_dir}/predictions", "visitor_gbt")
     cached.unpersist()
@@ -313,6 +322,7 @@ def applicant_default_cv_run(spark: SparkSession, data_dir: str, k: int = 5, rou
     folds = shuffled_kfold(coded.where(F.col("is_train")), "sk_id_curr", k, seed)
     data = boosting.assemble(coded.join(folds, "sk_id_curr", "left"), feats).select(
         "sk_id_curr", "is_train", "fold", F.col("target").cast("double").alias("label"), "features").persist()
+    data.count()  # fill the cache once before the concurrent fits read it
     train = data.where(F.col("is_train"))
 
     def fit(f):
