@@ -52,3 +52,23 @@ def test_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     n = assert_same(job(spark, data_dir), data_dir, sql)
     assert n > 0
+
+
+def test_exact_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    from visitspark.operators.windows import exact_median
+    rng = random.Random(5)
+    # Made-up groups: one heavy group, ties, negatives, an even count and a single value.
+    rows = [("heavy", float(rng.choice([0, 0, 1.5, 2, 1e6, -3, rng.random()]))) for _ in range(3001)]
+    rows += [("even", v) for v in [4.0, 1.0, 3.0, 2.0]] + [("one", 7.0)] + [("ties", 2.0)] * 5
+    rows += [("withnull", None), ("withnull", 1.0), ("withnull", 3.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["median"] for r in exact_median(df, ["k"], "v").collect()}
+    groups = {}
+    for k, v in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    for k, vals in groups.items():
+        assert got[k] == pytest.approx(statistics.median(vals))

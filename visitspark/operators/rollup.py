@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitspark.functions.target import visitor_score
-from visitspark.operators.windows import rank_within_group
+from visitspark.operators.windows import exact_median, rank_within_group
 
 VISITOR = "fullVisitorId"
 SPLIT_VISITOR = ["is_train", VISITOR]
@@ -71,15 +71,21 @@ def prediction_slots(predictions: DataFrame, width: int, value: str = "q",
 
 def prediction_summary(predictions: DataFrame, value: str = "q", width: int = 12,
                        keys: list[str] = SPLIT_VISITOR) -> DataFrame:
-    """Log mean, log median, sum of logs, log of sum, row count and empty slots."""
+    """Log mean, log median, sum of logs, log of sum, row count and empty slots.
+
+    The median comes from ``windows.exact_median``, which never gathers a
+    visitor's values in one task.
+    """
     q = F.col(value)
-    return (predictions.groupBy(*keys).agg(
+    sums = (predictions.groupBy(*keys).agg(
         F.log1p(F.avg(q)).alias("t_mean"),
-        F.log1p(F.median(q)).alias("t_median"),
         F.sum(F.log1p(q)).alias("t_sum_log"),
         F.log1p(F.sum(q)).alias("t_sum_act"),
         F.count(F.lit(1)).alias("n_sessions"))
         .withColumn("t_nb_sess", F.greatest(F.lit(width) - F.col("n_sessions"), F.lit(0)).cast("long")))
+    median = exact_median(predictions, keys, value, "_median")
+    return sums.join(median, keys, "left").select(
+        *keys, "t_mean", F.log1p("_median").alias("t_median"), "t_sum_log", "t_sum_act", "n_sessions", "t_nb_sess")
 
 
 def visitor_log_revenue(predictions: DataFrame, revenue_pred: str = "q",

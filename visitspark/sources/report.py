@@ -12,6 +12,27 @@ REPORT_VALUES = ["sessions", "avg_session_duration", "bounce_rate", "revenue", "
                  "goal_conversion_rate"]
 
 
+# Header names of the report export and the column names used here.
+EXPORT_COLUMNS = {
+    "Client Id": "client_id", "Sessions": "sessions", "Avg. Session Duration": "avg_session_duration",
+    "Bounce Rate": "bounce_rate", "Revenue": "revenue", "Transactions": "transactions",
+    "Goal Conversion Rate": "goal_conversion_rate",
+}
+
+
+def read_report_exports(spark, folder: str, split: str, preamble: int = 6) -> DataFrame:
+    """Report CSV exports of one split (``train`` or ``test``), preamble lines skipped, all text.
+
+    Export headers are renamed to the report's column names; further columns pass through.
+    """
+    from visitspark.sources import zipped
+    zipped.register(spark)
+    raw = (spark.read.format("zipped_csv").option("path", folder).option("member", "*.csv")
+           .option("skip", preamble).load())
+    renamed = raw.select(*[F.col(f"`{c}`").alias(EXPORT_COLUMNS.get(c, c)) for c in raw.columns])
+    return renamed.withColumn("split", F.lit(split))
+
+
 def parse_report(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed report rows: split flag, visit id and parsed values; repeats kept.
 

@@ -1,10 +1,11 @@
-"""Read CSV members of zip archives as a Spark data source.
+"""Read CSV files and CSV members of zip archives as a Spark data source.
 
 Archives are listed on the driver (only their central directories are read);
-each archive member becomes one input partition that an executor streams
-through Python's ``zipfile`` and ``csv`` modules, so no archive passes through
-the driver.  Every column is text.  A zip member cannot be split, so callers
-should ``repartition`` after reading large members.
+each archive member, or each plain ``.csv`` file, becomes one input partition
+that an executor streams through Python's ``zipfile`` and ``csv`` modules, so
+no file passes through the driver.  Every column is text.  ``skip`` drops
+preamble lines before the header (report exports carry six).  A zip member
+cannot be split, so callers should ``repartition`` after reading large members.
 
 Register once per session with ``register(spark)``, then::
 
@@ -27,26 +28,34 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 
-def _archives(path: str) -> list[str]:
+def _files(path: str) -> list[str]:
     if os.path.isdir(path):
-        return sorted(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".zip"))
+        return sorted(os.path.join(path, f) for f in os.listdir(path) if f.endswith((".zip", ".csv")))
     return [path]
 
 
-def _members(path: str, pattern: str) -> list[tuple[str, str]]:
-    out = []
-    for archive in _archives(path):
-        with zipfile.ZipFile(archive) as zf:
-            out += [(archive, n) for n in zf.namelist() if fnmatch.fnmatch(n, pattern)]
+def _members(path: str, pattern: str) -> list[tuple[str, str | None]]:
+    """(file, member) pairs; plain CSV files have no member."""
+    out: list[tuple[str, str | None]] = []
+    for name in _files(path):
+        if name.endswith(".zip"):
+            with zipfile.ZipFile(name) as zf:
+                out += [(name, n) for n in zf.namelist() if fnmatch.fnmatch(n, pattern)]
+        elif fnmatch.fnmatch(os.path.basename(name), pattern):
+            out.append((name, None))
     return out
 
 
-def _open_rows(archive: str, member: str, skip: int):
-    zf = zipfile.ZipFile(archive)
-    text = io.TextIOWrapper(zf.open(member), encoding="utf-8", newline="")
+def _open_rows(archive: str, member: str | None, skip: int):
+    if member is None:
+        handle = open(archive, encoding="utf-8", newline="")
+        text = handle
+    else:
+        handle = zipfile.ZipFile(archive)
+        text = io.TextIOWrapper(handle.open(member), encoding="utf-8", newline="")
     for _ in range(skip):
         text.readline()
-    return zf, csv.reader(text)
+    return handle, csv.reader(text)
 
 
 class ZipMember(InputPartition):
