@@ -124,7 +124,7 @@ def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 1000, p
         "_stop", seeded_uniform(F.col("row_id"), seed=seed) < stop_fraction).select("features", "y", "_stop").persist()
     try:
         result = boosting.fit_with_patience(data.where(~F.col("_stop")), data.where(F.col("_stop")), "y",
-                                            max_rounds, patience, start=patience + 64, seed=seed)
+                                            max_rounds, patience, start=patience + 64, seed=seed, maxDepth=3)
     finally:
         data.unpersist()
     return spark.createDataFrame([(result.best_round, float(result.val_rmse), result.rounds_fitted)],
