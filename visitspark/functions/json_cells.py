@@ -84,7 +84,9 @@ def leaf_type(parsed: str | Column, *keys: str) -> Column:
 
 def raw_string_value(cell: str | Column, key: str) -> Column:
     """The still-escaped text of a top-level string member ``key`` of a cell."""
-    pattern = r'(?:^|[{,])\s*"' + key + r'"\s*:\s*"((?:[^"\\]|\\.)*)"'
+    # Runs of plain characters are matched possessively, so the regex engine
+    # recurses once per escape sequence rather than once per character.
+    pattern = r'(?:^|[{,])\s*"' + key + r'"\s*:\s*"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
     return F.regexp_extract(_col(cell), pattern, 1)
 
 
