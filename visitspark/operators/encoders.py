@@ -2,9 +2,11 @@
 embedding averages and min-max scaling.
 
 Fitting is an aggregate over all rows whose result is a dictionary (values
-with counts, codes or vectors).  Dictionaries are applied by a join (broadcast
-only when their checked size is small) or, for small ones, as inline literals
-that keep the projection inside generated code.
+with counts, codes or vectors).  Dictionaries are applied by hash joins,
+broadcast only when their counted size is under a fixed bound, so the session
+rows are looked up in place without a shuffle; larger dictionaries use a
+shuffle join where adaptive execution splits hot values.  Value lists for
+rare-value collapsing stay inline, where Spark turns them into a hash set.
 """
 
 from __future__ import annotations
@@ -13,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitspark.operators.numbering import attach, ordered_index
+from visitspark.session import materialize
 
-# Dictionaries up to this many entries are inlined into the projection as literal maps.
+# Value lists up to this many entries are inlined as an IN list (a hash set once optimised).
 INLINE_LIMIT = 20_000
+# A dictionary part up to this many rows is broadcast to every executor for an in-place hash lookup.
+DICTIONARY_BROADCAST_ROWS = 500_000
 
 
 def rare_value_dictionary(score_rows: DataFrame, columns: list[str], limit: int) -> DataFrame:
@@ -106,28 +111,18 @@ def mean_known_vectors(rows: DataFrame, tokens: str, vectors: DataFrame, dims: i
                        key: list[str], prefix: str = "e_") -> DataFrame:
     """Mean vector of each row's tokens found in ``vectors`` (token, vector); zeros if none.
 
-    Small vocabularies become an inline map applied inside the projection (no
-    shuffle); large ones are joined after exploding the tokens and averaged per
-    row key.
+    Tokens are exploded (rows without tokens kept), looked up by a hash join
+    (the vocabulary is broadcast when its counted size allows) and averaged per
+    row key; map-side partial aggregation folds each row's tokens before the
+    shuffle, since they sit next to each other.  ``key`` must identify a row.
     """
-    n = vectors.count()
-    if n <= INLINE_LIMIT:
-        pairs = vectors.collect()
-        lookup = F.create_map(*[x for r in pairs for x in (F.lit(r["token"]), F.array(*[F.lit(float(v)) for v in r["vector"]]))]) \
-            if pairs else F.create_map().cast("map<string,array<double>>")
-        found = F.filter(F.transform(F.col(tokens), lambda t: F.element_at(lookup, t)), lambda v: v.isNotNull())
-        count = F.size(found)
-        comps = []
-        for i in range(dims):
-            total = F.aggregate(found, F.lit(0.0), lambda acc, v: acc + v[i])
-            comps.append(F.when(count > 0, total / count).otherwise(F.lit(0.0)).alias(f"{prefix}{i}"))
-        return rows.select(*key, *comps)
-    exploded = rows.select(*key, F.explode(F.col(tokens)).alias("token"))
-    joined = exploded.join(vectors, "token")
+    vocab = vectors.select("token", "vector")
+    side = F.broadcast(vocab) if vocab.count() <= DICTIONARY_BROADCAST_ROWS else vocab
+    exploded = rows.select(*key, F.explode_outer(F.col(tokens)).alias("token"))
+    joined = exploded.join(side, "token", "left")
     means = joined.groupBy(*key).agg(*[F.avg(F.col("vector")[i]).alias(f"{prefix}{i}") for i in range(dims)])
-    out = rows.select(*key).join(means, key, "left")
-    return out.select(*key, *[F.coalesce(F.col(f"{prefix}{i}"), F.lit(0.0)).alias(f"{prefix}{i}")
-                              for i in range(dims)])
+    return means.select(*key, *[F.coalesce(F.col(f"{prefix}{i}"), F.lit(0.0)).alias(f"{prefix}{i}")
+                                for i in range(dims)])
 
 
 def minmax_bounds(train_rows: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
@@ -170,30 +165,21 @@ def category_dictionary(rows: DataFrame, columns: list[str], missing: str = "nan
 
 def encode_categories(rows: DataFrame, columns: list[str], dictionary: DataFrame, missing: str = "nan",
                       suffix: str = "") -> DataFrame:
-    """Replace text columns by their double codes from ``dictionary``.
+    """Replace text columns by their double codes from ``dictionary``; unknown values get -1.
 
-    Small dictionaries (checked size) become inline maps inside one projection;
-    larger ones are joined column by column (hot values are split by adaptive
-    execution).  Unknown values get -1.
+    The dictionary is written once and sized per column in one aggregate.  Each
+    column's part is joined by value: broadcast when its size is at most
+    ``DICTIONARY_BROADCAST_ROWS`` (all such lookups run in the rows' own stage),
+    otherwise a shuffle join, where adaptive execution splits hot values.
     """
-    n = dictionary.count()
-    if n <= INLINE_LIMIT:
-        maps: dict[str, list] = {c: [] for c in columns}
-        for r in dictionary.collect():
-            maps[r["column"]].extend([F.lit(r["value"]), F.lit(float(r["code"]))])
-        out = []
-        for c in rows.columns:
-            if c in maps:
-                value = F.coalesce(F.col(c).cast("string"), F.lit(missing))
-                code = F.element_at(F.create_map(*maps[c]), value) if maps[c] else F.lit(None)
-                out.append(F.coalesce(code.cast("double"), F.lit(-1.0)).alias(c + suffix))
-            else:
-                out.append(F.col(c))
-        return rows.select(*out)
+    stored = materialize(dictionary.select("column", "value", "code"), "category-dictionary")
+    sizes = {r["column"]: r["count"] for r in stored.groupBy("column").count().collect()}
     result = rows
     for c in columns:
-        d = dictionary.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
-        result = (attach(result.withColumn("_v", F.coalesce(F.col(c).cast("string"), F.lit(missing))), d, ["_v"])
+        part = stored.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
+        side = F.broadcast(part) if sizes.get(c, 0) <= DICTIONARY_BROADCAST_ROWS else part
+        result = (result.withColumn("_v", F.coalesce(F.col(c).cast("string"), F.lit(missing)))
+                  .join(side, "_v", "left")
                   .withColumn(c + suffix, F.coalesce(F.col("_c").cast("double"), F.lit(-1.0)))
                   .drop("_v", "_c"))
     return result
