@@ -9,27 +9,36 @@ rerun of the same merge produces the same table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _versions(root: str) -> list[int]:
-    if not os.path.isdir(root):
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete version numbers under ``root``, listed through the Hadoop file system
+    that serves the path (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
         return []
     out = []
-    for name in os.listdir(root):
-        if name.startswith("v") and os.path.exists(os.path.join(root, name, "_SUCCESS")):
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if (status.isDirectory() and name.startswith("v") and name[1:].isdigit()
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             out.append(int(name[1:]))
     return sorted(out)
 
 
+def _version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:08d}"
+
+
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _versions(root)
+    versions = _versions(spark, root)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(root, f"v{versions[-1]:08d}"))
+    return spark.read.parquet(_version_path(root, versions[-1]))
 
 
 def merge(spark: SparkSession, root: str, update: DataFrame, keys: list[str]) -> DataFrame:
@@ -37,8 +46,8 @@ def merge(spark: SparkSession, root: str, update: DataFrame, keys: list[str]) ->
     current = latest(spark, root)
     merged = update if current is None else current.join(update.select(*keys), keys, "left_anti") \
         .unionByName(update.select(*current.columns))
-    versions = _versions(root)
-    target = os.path.join(root, f"v{(versions[-1] + 1 if versions else 1):08d}")
+    versions = _versions(spark, root)
+    target = _version_path(root, versions[-1] + 1 if versions else 1)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
