@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitspark.operators.numbering import attach, ordered_index
+from visitspark.operators.numbering import BROADCAST_BYTES, attach, fits_broadcast, ordered_index
 from visitspark.session import materialize
 
 # Value lists up to this many entries are inlined as an IN list (a hash set once optimised).
@@ -117,7 +117,7 @@ def mean_known_vectors(rows: DataFrame, tokens: str, vectors: DataFrame, dims: i
     shuffle, since they sit next to each other.  ``key`` must identify a row.
     """
     vocab = vectors.select("token", "vector")
-    side = F.broadcast(vocab) if vocab.count() <= DICTIONARY_BROADCAST_ROWS else vocab
+    side = F.broadcast(vocab) if fits_broadcast(vocab, DICTIONARY_BROADCAST_ROWS) else vocab
     exploded = rows.select(*key, F.explode_outer(F.col(tokens)).alias("token"))
     joined = exploded.join(side, "token", "left")
     means = joined.groupBy(*key).agg(*[F.avg(F.col("vector")[i]).alias(f"{prefix}{i}") for i in range(dims)])
@@ -168,16 +168,19 @@ def encode_categories(rows: DataFrame, columns: list[str], dictionary: DataFrame
     """Replace text columns by their double codes from ``dictionary``; unknown values get -1.
 
     The dictionary is written once and sized per column in one aggregate.  Each
-    column's part is joined by value: broadcast when its size is at most
-    ``DICTIONARY_BROADCAST_ROWS`` (all such lookups run in the rows' own stage),
-    otherwise a shuffle join, where adaptive execution splits hot values.
+    column's part is joined by value: broadcast when it has at most
+    ``DICTIONARY_BROADCAST_ROWS`` rows and ``BROADCAST_BYTES`` estimated bytes
+    (all such lookups run in the rows' own stage), otherwise a shuffle join,
+    where adaptive execution splits hot values.
     """
     stored = materialize(dictionary.select("column", "value", "code"), "category-dictionary")
-    sizes = {r["column"]: r["count"] for r in stored.groupBy("column").count().collect()}
+    sizes = {r["column"]: (r["n"], r["b"]) for r in stored.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("value") + 24).alias("b")).collect()}
     result = rows
     for c in columns:
         part = stored.where(F.col("column") == c).select(F.col("value").alias("_v"), F.col("code").alias("_c"))
-        side = F.broadcast(part) if sizes.get(c, 0) <= DICTIONARY_BROADCAST_ROWS else part
+        n, size = sizes.get(c, (0, 0))
+        side = F.broadcast(part) if n <= DICTIONARY_BROADCAST_ROWS and size <= BROADCAST_BYTES else part
         result = (result.withColumn("_v", F.coalesce(F.col(c).cast("string"), F.lit(missing)))
                   .join(side, "_v", "left")
                   .withColumn(c + suffix, F.coalesce(F.col("_c").cast("double"), F.lit(-1.0)))

@@ -14,6 +14,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 2_000_000
+# Upper bound on the estimated bytes of a broadcast side (every executor holds a copy).
+BROADCAST_BYTES = 64 << 20
+
+
+def estimated_size(table: DataFrame) -> tuple[int, int]:
+    """(rows, estimated bytes) of ``table`` from one aggregate.
+
+    Text and binary values count their byte length, arrays 8 bytes per element,
+    other values 8 bytes, plus 16 bytes per row.
+    """
+    parts = [F.lit(16)]
+    for name, kind in table.dtypes:
+        col = F.col(f"`{name}`")
+        if kind in ("string", "binary"):
+            parts.append(F.coalesce(F.octet_length(col), F.lit(0)))
+        elif kind.startswith("array"):
+            parts.append(F.greatest(F.size(col), F.lit(0)) * 8)
+        else:
+            parts.append(F.lit(8))
+    width = parts[0]
+    for p in parts[1:]:
+        width = width + p
+    row = table.agg(F.count(F.lit(1)).alias("n"), F.sum(width.cast("long")).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
+def fits_broadcast(table: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``table`` is small enough, by counted rows and estimated bytes, to broadcast."""
+    rows, size = estimated_size(table)
+    return rows <= max_rows and size <= max_bytes
 
 
 def ordered_index(df: DataFrame, bucket: Column, order: list[Column], name: str = "index") -> DataFrame:
@@ -30,7 +60,7 @@ def ordered_index(df: DataFrame, bucket: Column, order: list[Column], name: str
     local = Window.partitionBy("_nb").orderBy(*order)
     numbered = data.withColumn("_nr", F.row_number().over(local))
     # One row per bucket: broadcast once its size is counted, else a shuffle join.
-    side = F.broadcast(offsets) if offsets.count() <= BROADCAST_ROWS else offsets
+    side = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
     return (numbered.join(side, "_nb")
             .withColumn(name, (F.col("_no") + F.col("_nr") - 1).cast("long"))
             .drop("_nb", "_no", "_nr"))
@@ -50,8 +80,8 @@ def attach(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left"
            broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join a lookup table to rows, broadcasting it only when its size is checked small.
 
-    Larger tables use a shuffle join, where adaptive execution splits hot keys.
+    The size check counts rows and estimates bytes; larger tables use a shuffle
+    join, where adaptive execution splits hot keys.
     """
-    n = table.count()
-    side = F.broadcast(table) if n <= broadcast_rows else table
+    side = F.broadcast(table) if fits_broadcast(table, broadcast_rows) else table
     return rows.join(side, keys, how)

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
+from visitspark.operators.numbering import BROADCAST_BYTES, BROADCAST_ROWS
+
 SESSION_SCHEMA = StructType([
     StructField("fullVisitorId", StringType()),
     StructField("sessionId", StringType()),
@@ -100,14 +102,16 @@ def with_file_position(df: DataFrame, name: str = "row_id") -> DataFrame:
     (one row per file, so it is broadcast safely) supplies each file's offset.
     """
     index = F.col("_metadata.row_index")
-    n_files = len(df.inputFiles())
+    paths = df.inputFiles()
+    n_files = len(paths)
     if n_files <= 1:
         return df.withColumn(name, index)
     files = df.select(F.col("_metadata.file_path").alias("_file")).groupBy("_file").count()
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
     # The offset table has exactly one row per input file, a size known from the listing.
-    side = F.broadcast(offsets) if n_files <= 1_000_000 else offsets
+    size = sum(len(p.encode()) + 24 for p in paths)
+    side = F.broadcast(offsets) if n_files <= BROADCAST_ROWS and size <= BROADCAST_BYTES else offsets
     return (df.withColumn("_file", F.col("_metadata.file_path"))
             .join(side, "_file")
             .withColumn(name, F.col("_offset") + index)
