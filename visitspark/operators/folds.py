@@ -14,8 +14,19 @@ from pyspark.sql import functions as F
 from visitspark.operators.numbering import hash_bucket, ordered_index
 
 
-def balanced_folds(keys: DataFrame, key: str, k: int = 5, seed: int = 42, buckets: int = 1024) -> DataFrame:
+def numbering_buckets(keys: DataFrame, floor: int = 1024) -> int:
+    """Hash buckets for numbering keys: four per configured shuffle partition, at least ``floor``.
+
+    Each bucket is numbered by one task, so a cluster sized for more data (more
+    shuffle partitions) numbers its keys in proportionally more tasks.
+    """
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(floor, 4 * partitions)
+
+
+def balanced_folds(keys: DataFrame, key: str, k: int = 5, seed: int = 42, buckets: int | None = None) -> DataFrame:
     """(key, fold) with folds 1..k of sizes differing by at most one; ``keys`` must be distinct."""
+    buckets = buckets or numbering_buckets(keys)
     h = F.xxhash64(F.lit(seed), F.col(key))
     numbered = ordered_index(keys.select(key), hash_bucket(F.col(key), seed=seed, buckets=buckets),
                              [h, F.col(key)], "_i")
