@@ -94,7 +94,8 @@ def sorted_codes(values: DataFrame, column: str, prefix_chars: int = 2) -> DataF
 def apply_codes(rows: DataFrame, column: str, dictionary: DataFrame, name: str,
                 missing: int | None = None) -> DataFrame:
     """Attach ``dictionary``'s code for ``column`` as ``name`` (``missing`` when unmatched)."""
-    d = dictionary.select(F.col(column).alias("_value"), F.col("code").alias(name))
+    # Written once, so sizing and joining it do not recompute the fit over all rows.
+    d = materialize(dictionary.select(F.col(column).alias("_value"), F.col("code").alias(name)), "codes")
     joined = attach(rows.withColumn("_value", F.col(column)), d, ["_value"]).drop("_value")
     if missing is not None:
         joined = joined.withColumn(name, F.coalesce(F.col(name), F.lit(missing).cast("long")))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitspark.session import materialize
+
 BROADCAST_ROWS = 2_000_000
 # Upper bound on the estimated bytes of a broadcast side (every executor holds a copy).
 BROADCAST_BYTES = 64 << 20
@@ -56,7 +58,9 @@ def ordered_index(df: DataFrame, bucket: Column, order: list[Column], name: str
     data = df.withColumn("_nb", bucket)
     counts = data.groupBy("_nb").agg(F.count(F.lit(1)).alias("_nc"))
     before = Window.orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_nb", F.coalesce(F.sum("_nc").over(before), F.lit(0)).alias("_no"))
+    # Written once: sizing it and joining it then read the small table, not the input again.
+    offsets = materialize(counts.select("_nb", F.coalesce(F.sum("_nc").over(before), F.lit(0)).alias("_no")),
+                          "bucket-offsets")
     local = Window.partitionBy("_nb").orderBy(*order)
     numbered = data.withColumn("_nr", F.row_number().over(local))
     # One row per bucket: broadcast once its size is counted, else a shuffle join.
