@@ -31,3 +31,17 @@ def test_encode_categories_same_codes_with_and_without_broadcast(spark, monkeypa
     codes = {r["id"]: (r["c1"], r["c2"]) for r in broadcast}
     # Sorted codes per column, null coded as the text 'nan': a, b, c, nan / nan, x, y.
     assert codes == {1: (1.0, 1.0), 2: (0.0, 0.0), 3: (1.0, 2.0), 4: (3.0, 1.0), 5: (2.0, 2.0), 6: (-1.0, 1.0)}
+
+
+def test_mean_known_vectors_edge_rows_with_and_without_broadcast(spark, monkeypatch):
+    rows = spark.createDataFrame(
+        [(1, ["a", "b"]), (2, ["a", "a", "zz"]), (3, ["zz"]), (4, []), (5, None)],
+        "id long, tokens array<string>")
+    vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [3.0, 2.0])], "token string, vector array<double>")
+    broadcast = sorted(encoders.mean_known_vectors(rows, "tokens", vectors, 2, ["id"]).collect())
+    monkeypatch.setattr(encoders, "DICTIONARY_BROADCAST_ROWS", 0)
+    shuffled = sorted(encoders.mean_known_vectors(rows, "tokens", vectors, 2, ["id"]).collect())
+    assert broadcast == shuffled
+    # Repeated tokens count each time; unknown tokens are skipped; no known token gives zeros.
+    assert [tuple(r) for r in broadcast] == [(1, 2.0, 1.0), (2, 1.0, 0.0), (3, 0.0, 0.0), (4, 0.0, 0.0),
+                                             (5, 0.0, 0.0)]
