@@ -54,7 +54,8 @@ def session_model_frame(sessions: DataFrame, categories: dict[str, list[str]], c
     Totals hits, pageviews, bounces and newVisits (missing 0), visit number,
     optional UTC weekday and hour, optional start time, and codes of channel
     and the given category leaves (sorted codes over both splits; null as
-    'nan').  Label ``y = ln(1 + revenue)`` with absent revenue 0.
+    'nan').  Label ``y = ln(1 + revenue)`` with absent revenue 0; ``revenue`` keeps the
+    number itself (null when absent).
     """
     spec = {c: list(k) for c, k in categories.items()}
     spec.setdefault("totals", [])
@@ -68,6 +69,7 @@ def session_model_frame(sessions: DataFrame, categories: dict[str, list[str]], c
     cols = [F.col(c) for c in keep] + [F.col(c) for c in cat_cols if c not in keep]
     cols += [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in numeric]
     cols.append(F.log1p(F.coalesce(F.col("totals_transactionRevenue"), F.lit(0.0))).alias("y"))
+    cols.append(F.col("totals_transactionRevenue").alias("revenue"))
     if calendar:
         parts = calendar_columns("visitStartTime")
         cols += [parts[1].cast("double").alias("weekday"), parts[2].cast("double").alias("hour")]
@@ -211,6 +213,7 @@ class SessionLevel:
     rmse: DataFrame
     folds: DataFrame         # fullVisitorId, fold
     store: str
+    rows: DataFrame = None   # the written session model frame (keys, totals, visit number, revenue)
 
 
 def session_level_cross_fit_run(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 20,
@@ -229,7 +232,7 @@ def session_level_cross_fit_run(spark: SparkSession, data_dir: str, k: int = 5,
     saved = stores.load_predictions(spark, store, [model_name]).select("is_train", "row_id", "fold", "prediction")
     labels = rows.where(F.col("is_train")).select("row_id", "y")
     oof = saved.where(F.col("is_train")).join(labels, "row_id")
-    return SessionLevel(saved, metrics.rmse_report(oof, "prediction", "y"), folds, store)
+    return SessionLevel(saved, metrics.rmse_report(oof, "prediction", "y"), folds, store, rows)
 
 
 def session_level_cross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,14 +253,23 @@ class VisitorLevel:
 
 
 def _visitor_features(spark: SparkSession, data_dir: str, level1: SessionLevel, cap: int = 12):
-    """Visitor table from session measures and level-1 predictions (fold-averaged for score rows)."""
-    sessions = with_totals(read_sessions(spark, data_dir, row_id=True),
-                           ("hits", "pageviews", "transactionRevenue"))
-    base = sessions.select("is_train", "row_id", "fullVisitorId", "visitStartTime",
-                           F.coalesce("hits", F.lit(0.0)).alias("hits"),
-                           F.coalesce("pageviews", F.lit(0.0)).alias("pageviews"),
-                           F.col("visitNumber").cast("double").alias("visitNumber"),
-                           F.col("revenue").alias("label"))
+    """Visitor table from session measures and level-1 predictions (fold-averaged for score rows).
+
+    The measures come from level 1's written session frame when it is given, so the JSON
+    cells are not parsed a second time.
+    """
+    if level1.rows is not None:
+        base = level1.rows.select("is_train", "row_id", "fullVisitorId", "visitStartTime",
+                                  F.col("totals_hits").alias("hits"), F.col("totals_pageviews").alias("pageviews"),
+                                  F.col("visit_number").alias("visitNumber"), F.col("revenue").alias("label"))
+    else:
+        sessions = with_totals(read_sessions(spark, data_dir, row_id=True),
+                               ("hits", "pageviews", "transactionRevenue"))
+        base = sessions.select("is_train", "row_id", "fullVisitorId", "visitStartTime",
+                               F.coalesce("hits", F.lit(0.0)).alias("hits"),
+                               F.coalesce("pageviews", F.lit(0.0)).alias("pageviews"),
+                               F.col("visitNumber").cast("double").alias("visitNumber"),
+                               F.col("revenue").alias("label"))
     per_row = rollup.average_folds(level1.predictions, ["is_train", "row_id"], "prediction")
     with_pred = base.join(per_row, ["is_train", "row_id"], "left").withColumn(
         "q", revenue_from_log(F.coalesce(F.col("prediction"), F.lit(0.0))))
