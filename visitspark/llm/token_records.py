@@ -10,6 +10,7 @@ wrote is never read.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -59,9 +60,14 @@ def read_record(stream) -> bytes | None:
 class WordEncoder:
     """Token ids of texts by a tokenizer that never joins what a space or line feed parts.
 
-    Each distinct word is encoded once and then remembered, as little-endian ids of ``width`` bytes.
+    Each distinct word is encoded once and then remembered, as little-endian ids of ``width`` bytes.  Words
+    of printable ASCII are cut into pieces here and each piece goes to the merge model alone, which
+    is several times faster than the whole tokenizer; all other words go through the tokenizer.
     """
 
+    PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+    PROBE = "It's", "O'CLOCK,", "a1-2b", "(x)...", "we'll", "''d", "Unremarkably"
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -69,18 +75,41 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        # Tokenizers that cut or change words in another way take the general path for all of them.
+        self.by_piece = [self._by_piece(w) for w in self.PROBE] == self._whole(list(self.PROBE))
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
+    def _whole(self, words: list[str]) -> list[bytes]:
+        return [self._bytes(x.ids) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _by_piece(self, word: str) -> bytes:
+        cut = self.PIECES.findall(word.lower())
+        for piece in cut:
+            if piece not in self.pieces:
+                self.pieces[piece] = self._bytes([t.id for t in self.model.tokenize(piece)])
+        return b"".join(map(self.pieces.__getitem__, cut))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            new = list({w for w in words if w not in self.known})
-            if new:
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known.clear()
-                    new = list(set(words))
-                for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, f"<u{self.width}").tobytes()
+            new = {w for w in words if w not in self.known}
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
+                self.pieces.clear()
+                new = set(words)
+            rest = []
+            for word in new:
+                if self.by_piece and word.isascii() and word.isprintable():
+                    self.known[word] = self._by_piece(word)
+                else:
+                    rest.append(word)
+            if rest:
+                self.known.update(zip(rest, self._whole(rest)))
             yield b"".join(map(self.known.__getitem__, words))
 
 
