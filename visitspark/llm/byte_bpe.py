@@ -24,6 +24,7 @@ PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 # So many of the most frequent words are held by every task; the others are merged in place.
 FREQUENT = 200_000
 BUCKETS = 1 << 15
+PLACE_BITS = 31
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
@@ -58,17 +59,18 @@ def merge_word(word: Column, ranks: Column) -> Column:
 
     def merge(state: Column, _: Column) -> Column:
         held = state["pieces"]
-        pairs = F.transform(F.sequence(F.lit(1), F.size(held) - 1),
-                            lambda i: _look_up(ranks, F.concat(F.get(held, i - 1), F.get(held, i))))
+        # The least of rank and place in one number is the first of the pairs with the least rank.
+        pairs = F.transform(F.sequence(F.lit(1), F.size(held) - 1), lambda i: F.shiftleft(
+            _look_up(ranks, F.concat(F.get(held, i - 1), F.get(held, i))).cast("long"), PLACE_BITS).bitwiseOR(i.cast("long")))
 
-        def join_least(found: Column) -> Column:
-            at = F.array_position(found, F.array_min(found)).cast("int")
+        def join(at: Column) -> Column:
             joined = F.concat(F.slice(held, F.lit(1), at - 1), F.array(F.concat(F.get(held, at - 1), F.get(held, at))),
                               F.slice(held, at + 2, F.size(held)))
-            return F.when(F.array_min(found).isNull(), F.struct(held.alias("pieces"), F.lit(True).alias("done"))
-                          ).otherwise(F.struct(joined.alias("pieces"), (F.size(held) == 2).alias("done")))
+            return F.when(at.isNull(), F.struct(held.alias("pieces"), F.lit(True).alias("done"))
+                          ).otherwise(F.struct(joined.alias("pieces"), F.lit(False).alias("done")))
 
-        return F.when(state["done"] | (F.size(held) < 2), state).otherwise(bind(pairs, join_least))
+        place = F.array_min(pairs).bitwiseAND(F.lit((1 << PLACE_BITS) - 1).cast("long")).cast("int")
+        return F.when(state["done"] | (F.size(held) < 2), state).otherwise(bind(place, join))
 
     merged = F.aggregate(F.sequence(F.lit(1), F.length(word)), start, merge)
     return F.transform(merged["pieces"], lambda p: _look_up(ranks, p))
