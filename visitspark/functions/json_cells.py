@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitspark.functions.parse import plain_number
+
 # Leaves of each JSON object in the session export, in export order.
 DEVICE_KEYS = [
     "browser", "browserVersion", "browserSize", "operatingSystem",
@@ -73,7 +75,7 @@ def leaf_text(parsed: str | Column, *keys: str) -> Column:
 
 def leaf_number(parsed: str | Column, *keys: str) -> Column:
     """A leaf read as a double; null if absent or not a number text."""
-    return leaf_text(parsed, *keys).try_cast("double")
+    return plain_number(leaf_text(parsed, *keys))
 
 
 def leaf_type(parsed: str | Column, *keys: str) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, IntegerType, FloatType
 
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+from visitspark.functions.parse import NUMBER_TEXT
+
 BOOLEAN_TEXT = ["true", "false"]
 
 

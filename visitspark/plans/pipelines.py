@@ -66,19 +66,23 @@ def report_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataF
     return result.select("is_train", "visit_id", *REPORT_VALUES)
 
 
+def _streamed(data_dir: str, name: str) -> str:
+    """A table's path as a pattern: a stream reads a single file only by a pattern, a folder by either."""
+    return f"{data_dir}/{name}.parque[t]"
+
+
 def streaming_visitor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running session count and revenue per visitor while train sessions stream in."""
     root = scratch_path(spark, "visitor-revenue-stream")
-    streams.running_visitor_revenue(spark, data_dir, f"{root}/table", f"{root}/checkpoint",
-                                    pattern=f"{TRAIN}.parquet")
+    streams.running_visitor_revenue(spark, _streamed(data_dir, TRAIN), f"{root}/table", f"{root}/checkpoint")
     return keyed.latest(spark, f"{root}/table").select("fullVisitorId", "sessions", "revenue")
 
 
 def streaming_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split and day session counts as both exports stream in, late rows accepted."""
     root = scratch_path(spark, "daily-profile-stream")
-    streams.running_daily_profile(spark, {True: (data_dir, f"{TRAIN}.parquet"),
-                                          False: (data_dir, f"{SCORE}.parquet")},
+    streams.running_daily_profile(spark, {True: (_streamed(data_dir, TRAIN), "*.parquet"),
+                                          False: (_streamed(data_dir, SCORE), "*.parquet")},
                                   f"{root}/table", f"{root}/checkpoint")
     return keyed.latest(spark, f"{root}/table").select("is_train", "date", "sessions", "revenue_sessions")
 

@@ -112,10 +112,11 @@ def with_file_position(df: DataFrame, name: str = "row_id") -> DataFrame:
     # The offset table has exactly one row per input file, a size known from the listing.
     size = sum(len(p.encode()) + 24 for p in paths)
     side = F.broadcast(offsets) if n_files <= BROADCAST_ROWS and size <= BROADCAST_BYTES else offsets
-    return (df.withColumn("_file", F.col("_metadata.file_path"))
-            .join(side, "_file")
-            .withColumn(name, F.col("_offset") + index)
-            .drop("_file", "_offset"))
+    # Hidden metadata columns don't outlive a join, so they are selected before it.
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), index.alias("_index"))
+    return (placed.join(side, "_file")
+            .withColumn(name, F.col("_offset") + F.col("_index"))
+            .drop("_file", "_offset", "_index"))
 
 
 def read_sessions_table(spark: SparkSession, data_dir: str, name: str,

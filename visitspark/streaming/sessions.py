@@ -7,8 +7,7 @@
   streaming state; each micro-batch merges the updated visitors into a keyed
   table.
 * ``running_daily_profile``: per split and day, session and revenue-bearing
-  session counts, with a watermark on the session day wide enough to accept
-  rows arriving up to ``late_days`` late while old days' state is released.
+  session counts; rows count however late they arrive.
 
 Every query runs with ``trigger(availableNow=True)``: it processes what has
 landed and stops; running it again continues from the checkpoint.
@@ -65,20 +64,21 @@ def running_visitor_revenue(spark: SparkSession, folder: str, table: str, checkp
 
 
 def running_daily_profile(spark: SparkSession, folders: dict[bool, tuple[str, str]], table: str,
-                          checkpoint: str, late_days: int = 40) -> None:
-    """``folders`` maps is_train to (folder, file pattern); both splits form one stream."""
+                          checkpoint: str) -> None:
+    """``folders`` maps is_train to (folder, file pattern); both splits form one stream.
+
+    The state has one row per split and day, so it needs no watermark, and no row is dropped however late.
+    """
     parts = []
     for is_train, (folder, pattern) in folders.items():
         t = parse_object("totals")
         parts.append(session_stream(spark, folder, pattern).select(
             F.lit(is_train).alias("is_train"), "date",
-            F.to_timestamp(F.col("date"), "yyyyMMdd").alias("day"),
             leaf_text(t, "transactionRevenue").isNotNull().alias("paying")))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    counts = (rows.withWatermark("day", f"{late_days + 1} days")
-              .groupBy("is_train", "date", "day")
+    counts = (rows.groupBy("is_train", "date")
               .agg(F.count(F.lit(1)).alias("sessions"),
                    F.count(F.when(F.col("paying"), F.lit(1))).alias("paying_sessions")))
 
