@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -17,8 +18,9 @@ from visitspark.session import materialize
 
 CITED = r'"\$([^"\\]+)"'
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
-# Calls cited before they are made move step by step; what still moves after so many steps cites itself.
-ROUNDS = 50
+# A call that cites a later one moves behind it, one step a round.  What still moves in the second half of
+# these rounds is taken to cite itself, directly or by way of others.
+ROUNDS = 20
 
 
 def canonical(value: object) -> str:
@@ -104,12 +106,14 @@ def _positions(calls: DataFrame) -> DataFrame:
     at = materialize(calls.groupBy(*key).agg(F.max("turn").alias("position")), "positions")
     cites = calls.select(*key, F.explode(F.regexp_extract_all("arguments", F.lit(CITED), F.lit(1))).alias("cited")).distinct()
     cites = materialize(cites.join(at.select("conv_id", F.col("call_id").alias("cited")), ["conv_id", "cited"]), "citations")
-    moved = None
-    for _ in range(ROUNDS):
+    late = []
+    for turn in range(ROUNDS):
         before = at.select("conv_id", F.col("call_id").alias("cited"), (F.col("position") + 1).alias("least"))
         least = cites.join(before, ["conv_id", "cited"]).groupBy(*key).agg(F.max("least").alias("least"))
         moved = materialize(at.join(least, key).where("least > position").select(*key, "least"), "moved")
         if moved.isEmpty():
-            break
+            return at.withColumn("circular", F.lit(False))
+        late += [moved.select(*key)] if turn >= ROUNDS // 2 else []
         at = materialize(at.join(moved, key, "left").select(*key, F.greatest("position", "least").alias("position")), "positions")
-    return at.join(moved.select(*key, F.lit(True).alias("circular")), key, "left")
+    circular = reduce(DataFrame.union, late).distinct().withColumn("circular", F.lit(True))
+    return at.join(circular, key, "left")
