@@ -96,6 +96,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
+            if self.by_piece and text.isascii():
+                text = text.lower()  # as the tokenizer does; fewer words to remember
             words = text.replace("\n", " ").split(" ")
             new = {w for w in words if w not in self.known}
             if len(self.known) + len(new) > REMEMBERED:
