@@ -43,6 +43,8 @@ DECLARED_KEYS = {
     "trafficSource": TRAFFIC_KEYS,
 }
 
+# A JSON string with its quotes.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A UTF-16 surrogate escape, and a correctly paired high + low escape.
 _SURROGATE_ESCAPE = r"\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
 _SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
@@ -73,6 +75,27 @@ def leaf_text(parsed: str | Column, *keys: str) -> Column:
     return F.try_variant_get(_col(parsed), _path(*keys), "string")
 
 
+def _member_as_written(cell: str | Column, keys: tuple[str, ...], value: str) -> Column:
+    """What the group in the pattern ``value`` matches at the path ``keys``; empty if it doesn't match.
+
+    Other members are skipped whole, with strings and objects (nested up to three deep) in them, so a key
+    of the same name elsewhere is never taken.
+    """
+    # Plain characters are matched possessively, so the regex engine recurses once per member.
+    other = r'[^"{}]++|' + _STRING
+    for _ in range(3):
+        other += r"|\{(?:" + other + r")*+\}"
+    path = "".join(r"\s*+\{(?:" + other + r')*?"' + key + r'"\s*+:' for key in keys)
+    return F.regexp_extract(_col(cell), "^" + path + r"\s*+" + value, 1)
+
+
+def exact_text(cell: str | Column, parsed: str | Column, *keys: str) -> Column:
+    """Text of a leaf with numbers as written (``12.50``, ``1e3``), which Spark's JSON functions don't keep."""
+    text = leaf_text(parsed, *keys)
+    written = F.nullif(_member_as_written(cell, keys, "(-?[0-9][0-9.eE+-]*+)"), F.lit(""))
+    return F.when(text.rlike(r"^-?[0-9]") & (leaf_type(parsed, *keys) != "STRING"), F.coalesce(written, text)).otherwise(text)
+
+
 def leaf_number(parsed: str | Column, *keys: str) -> Column:
     """A leaf read as a double; null if absent or not a number text."""
     return plain_number(leaf_text(parsed, *keys))
@@ -85,16 +108,15 @@ def leaf_type(parsed: str | Column, *keys: str) -> Column:
 
 
 def raw_string_value(cell: str | Column, key: str) -> Column:
-    """The still-escaped text of a top-level string member ``key`` of a cell."""
-    # Runs of plain characters are matched possessively, so the regex engine
-    # recurses once per escape sequence rather than once per character.
-    pattern = r'(?:^|[{,])\s*"' + key + r'"\s*:\s*"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-    return F.regexp_extract(_col(cell), pattern, 1)
+    """The still-escaped text of a top-level string member ``key`` of a cell, with its quotes."""
+    return _member_as_written(cell, (key,), "(" + _STRING + ")")
 
 
 def has_unpaired_surrogate(escaped: Column) -> Column:
     """True when JSON string text holds a UTF-16 surrogate escape without its pair."""
-    return F.regexp_replace(escaped, _SURROGATE_PAIR, "").rlike(_SURROGATE_ESCAPE)
+    # An escaped backslash before "ud800" is plain text.
+    escapes = F.regexp_replace(escaped, r"\\\\", " ")
+    return F.regexp_replace(escapes, _SURROGATE_PAIR, " ").rlike(_SURROGATE_ESCAPE)
 
 
 def valid_text_leaf(cell: str | Column, parsed: str | Column, key: str) -> Column:
@@ -105,9 +127,10 @@ def valid_text_leaf(cell: str | Column, parsed: str | Column, key: str) -> Colum
     """
     text = leaf_text(parsed, key)
     raw = raw_string_value(cell, key)
+    # Few cells hold anything suspect; only those are searched for the member itself.
+    sound = ~_col(cell).rlike(_SURROGATE_ESCAPE) & F.is_valid_utf8(_col(cell))
     ok = ((leaf_type(parsed, key) == F.lit("STRING"))
-          & ~has_unpaired_surrogate(raw)
-          & F.is_valid_utf8(raw))
+          & (sound | (~has_unpaired_surrogate(raw) & F.is_valid_utf8(raw))))
     return F.when(ok, text)
 
 
@@ -126,8 +149,8 @@ def nested_text(cell: str | Column, parsed: str | Column, key: str) -> Column:
 
 
 def leaf_columns(cell: str, keys: list[str], suffix: str = "__v",
-                 numeric: set[str] | None = None) -> list[Column]:
-    """``<cell>_<key>`` leaf columns read from the parsed VARIANT of ``cell``."""
+                 numeric: set[str] | None = None, as_written: bool = False) -> list[Column]:
+    """``<cell>_<key>`` leaf columns read from the parsed VARIANT of ``cell``; see ``exact_text`` for ``as_written``."""
     numeric = numeric or set()
     parsed = F.col(cell + suffix)
     out = []
@@ -137,13 +160,14 @@ def leaf_columns(cell: str, keys: list[str], suffix: str = "__v",
         elif key in NESTED_KEYS:
             value = nested_text(cell, parsed, key)
         else:
-            value = leaf_text(parsed, key)
+            value = exact_text(cell, parsed, key) if as_written else leaf_text(parsed, key)
         out.append(value.alias(f"{cell}_{key}"))
     return out
 
 
 def flatten_declared(df: DataFrame, spec: dict[str, list[str]] | None = None,
-                     keep: list[str] | None = None, numeric: dict[str, set[str]] | None = None) -> DataFrame:
+                     keep: list[str] | None = None, numeric: dict[str, set[str]] | None = None,
+                     as_written: bool = False) -> DataFrame:
     """Project declared leaves of the JSON cells as ``object_key`` text columns.
 
     ``keep`` lists the non-JSON columns carried through (default: all of them).
@@ -158,7 +182,7 @@ def flatten_declared(df: DataFrame, spec: dict[str, list[str]] | None = None,
     parsed = with_parsed(df, cells)
     leaves = []
     for cell in cells:
-        leaves.extend(leaf_columns(cell, spec[cell], numeric=numeric.get(cell)))
+        leaves.extend(leaf_columns(cell, spec[cell], numeric=numeric.get(cell), as_written=as_written))
     return parsed.select(*keep, *leaves)
 
 
@@ -207,11 +231,3 @@ def discover_keys(df: DataFrame, cells: list[str], nested: bool = False) -> dict
                 names.append(f"{key}_{child}")
         result[cell] = names
     return result
-
-
-def nested_path(name: str, nested_parents: set[str]) -> tuple[str, ...]:
-    """Split a discovered ``parent_child`` name back into its JSON path."""
-    for parent in nested_parents:
-        if name.startswith(parent + "_"):
-            return parent, name[len(parent) + 1:]
-    return (name,)

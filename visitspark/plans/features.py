@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitspark.functions import buckets, calendar, crosses, parse
-from visitspark.functions.json_cells import (DECLARED_KEYS, DEVICE_KEYS, GEO_KEYS, TOTALS_KEYS, TRAFFIC_KEYS,
-                                             discover_keys, flatten_declared, leaf_columns, leaf_text,
+from visitspark.functions.json_cells import (ADWORDS_KEYS, DECLARED_KEYS, DEVICE_KEYS, GEO_KEYS, TOTALS_KEYS, TRAFFIC_KEYS,
+                                             discover_keys, exact_text, flatten_declared, leaf_columns, leaf_text,
                                              parse_object, valid_text_leaf, with_parsed)
 from visitspark.functions.measures import with_totals
 from visitspark.operators import columns as colops
@@ -47,12 +47,14 @@ def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One text column per key found in the device and geoNetwork cells."""
     sessions = read_sessions(spark, data_dir)
     found = discover_keys(sessions, FLATTENED)
-    return flatten_declared(sessions, {c: found[c] for c in FLATTENED}, keep=["is_train", "fullVisitorId"])
+    return flatten_declared(sessions, {c: found[c] for c in FLATTENED}, keep=["is_train", "fullVisitorId"],
+                            as_written=True)
 
 
 def extract_json_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared totals and trafficSource keys as text; nested objects as JSON text."""
-    return flatten_declared(read_sessions(spark, data_dir), EXTRACTED, keep=["is_train", "fullVisitorId"])
+    return flatten_declared(read_sessions(spark, data_dir), EXTRACTED, keep=["is_train", "fullVisitorId"],
+                            as_written=True)
 
 
 def _flat_all(spark: SparkSession, data_dir: str, keep: list[str]) -> tuple[DataFrame, list[str]]:
@@ -401,14 +403,21 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoders.minmax_scale(rows, bounds)
 
 
+def ad_click_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ad click details nested in the traffic source, one text column each."""
+    rows = with_parsed(read_sessions(spark, data_dir), ["trafficSource"])
+    return rows.select("is_train", "fullVisitorId", "visitId", *[
+        exact_text("trafficSource", "trafficSource__v", "adwordsClickInfo", key).alias(f"trafficSource_adwordsClickInfo_{key}")
+        for key in ADWORDS_KEYS])
+
+
 def validate_sessions_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write rows split into ``quarantine=true/false`` under ``out_dir`` and count rule failures."""
     sessions = read_sessions(spark, data_dir)
     flagged = validate.rule_flags(sessions)
-    flagged.write.mode("overwrite").partitionBy("quarantine").parquet(out_dir)
-    written = spark.read.parquet(out_dir)
+    flagged.select(*sessions.columns, "quarantine").write.mode("overwrite").partitionBy("quarantine").parquet(out_dir)
     repeated = validate.repeated_counts(sessions, [c for c in sessions.columns if c != "is_train"])
-    return validate.rule_counts(written, repeated)
+    return validate.rule_counts(flagged, repeated)
 
 
 def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

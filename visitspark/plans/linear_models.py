@@ -20,6 +20,7 @@ from visitspark.functions.json_cells import leaf_number, parse_object
 from visitspark.operators import linear, metrics
 from visitspark.operators.folds import last_digit_fold
 from visitspark.operators.rollup import average_folds
+from visitspark.session import materialize
 from visitspark.sources.tables import TRAIN, read_sessions, read_sessions_table
 
 ABLATION_ALPHA = 0.51932
@@ -130,7 +131,7 @@ def _oof_errors(train: DataFrame, moments: dict, candidates: dict[str, tuple[lis
 
 def parameter_search(spark: SparkSession, data_dir: str, lower: float = 0.1, upper: float = 1.0,
                      initial: int = 5, further: int = 50, batch: int = 10, seed: int = 11) -> DataFrame:
-    """Seeded search of the ridge penalty by pooled out-of-fold RMSE.
+    """Seeded search of the ridge penalty by pooled out-of-fold RMSE; the best, refitted on all rows, is saved.
 
     The first trials are uniform in the bounds; later ones are drawn around the
     best value so far with a shrinking spread.  Each batch of trials is scored
@@ -151,12 +152,23 @@ def parameter_search(spark: SparkSession, data_dir: str, lower: float = 0.1, upp
             left = initial + further - len(trials)
             best_alpha = min(trials, key=lambda t: (t[2], t[0]))[1]
             spread *= 0.6
-            pending = [min(max(rng.gauss(best_alpha, spread), lower), upper) for _ in range(min(batch, left))]
+            pending = [_within(rng, best_alpha, spread, lower, upper) for _ in range(min(batch, left))]
     finally:
         train.unpersist()
     best = min(trials, key=lambda t: (t[2], t[0]))[0]
     rows = [(t, a, r, t == best) for t, a, r in trials]
-    return spark.createDataFrame(rows, "trial int, alpha double, rmse double, is_best boolean")
+    found = spark.createDataFrame(rows, "trial int, alpha double, rmse double, is_best boolean")
+    intercept, slope = refit_best(spark, data_dir, found)
+    materialize(spark.createDataFrame([(trials[best - 1][1], intercept, slope)],
+                                      "alpha double, intercept double, coefficient double"), "best-ridge")
+    return found
+
+
+def _within(rng: random.Random, centre: float, spread: float, lower: float, upper: float) -> float:
+    """A normal draw around ``centre``, drawn again until it lies within the bounds."""
+    while not lower <= (value := rng.gauss(centre, spread)) <= upper:
+        pass
+    return value
 
 
 def refit_best(spark: SparkSession, data_dir: str, trials: DataFrame) -> tuple[float, float]:

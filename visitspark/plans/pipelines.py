@@ -113,25 +113,27 @@ def _with_gaps(df: DataFrame) -> DataFrame:
 def bucketed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based session features: typed leaves, calendar, gaps, buckets and 37 crosses."""
     base = _with_gaps(_typed_with_position(spark, data_dir))
+    source = buckets.bucket_source("trafficSource_source")
+    content = buckets.bucket_ad_content("trafficSource_adContent")
     cal = calendar.calendar_columns("visitStartTime")
     out = base.select(
         "*", cal[1], cal[2], cal[3],
         buckets.bucket_browser("device_browser").alias("browser_family"),
-        buckets.bucket_source("trafficSource_source").alias("source_class"),
-        buckets.bucket_ad_content("trafficSource_adContent").alias("adContent_class"),
-        *crosses.cross_columns())
+        source.alias("source_class"), content.alias("adContent_class"),
+        *crosses.cross_columns({"trafficSource_source": source, "trafficSource_adContent": content}))
     return out
 
 
 def enriched_features(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
     """Report-enriched session features: leaves, report values, calendar, gaps, collapsed rare
-    values, id checks, duplicate counts, crosses and visitor statistics."""
+    values, id checks, duplicate counts, crosses and visitor statistics.
+
+    Repeated report keys multiply session rows, so the report comes last: gaps, counts and
+    means are those of the sessions themselves.
+    """
     base = _typed_with_position(spark, data_dir)
-    report = parse_report(read_report_raw(spark, data_dir))
-    enriched = joins.enrich_sessions(base, report)
     cal = calendar.calendar_columns("visitStartTime")
-    enriched = enriched.select("*", cal[1], cal[4], cal[3])
-    enriched = _with_gaps(enriched)
+    enriched = _with_gaps(base.select("*", cal[1], cal[4], cal[3]))
     present = [c for c in ft.RARE_COLUMNS if c in enriched.columns]
     kept = encoders.rare_value_dictionary(enriched.where(~F.col("is_train")), present, limit)
     collapsed = encoders.collapse_rare(enriched, present, kept)
@@ -143,7 +145,8 @@ def enriched_features(spark: SparkSession, data_dir: str, limit: int = 1000) ->
         F.avg("totals_hits").alias("mean_hits_per_visitor"),
         F.avg("totals_pageviews").alias("mean_pageviews_per_visitor"),
         F.max("visitNumber").alias("max_visits_per_visitor")])
-    return flagged.select("*", *crosses.cross_columns())
+    report = parse_report(read_report_raw(spark, data_dir))
+    return joins.enrich_sessions(flagged, report).select("*", *crosses.cross_columns())
 
 
 def category_sentences_sample(spark: SparkSession, data_dir: str, fraction: float = 0.6,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitspark.functions.json_cells import leaf_text, parse_object
+from visitspark.functions.json_cells import leaf_number, leaf_text, parse_object
 from visitspark.functions.measures import with_totals
 from visitspark.operators import profile, rollup
 from visitspark.sources.report import parse_report
@@ -35,6 +35,23 @@ PROFILE_DIMENSIONS = [
 REVENUE_CHECKSUM = {}
 
 
+def rejoined_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per visit: the export cuts a session at local midnight, and its parts are summed here.
+
+    Rows repeated in full count once.  A digest of the row tells them apart, so the JSON cells are not shuffled.
+    """
+    sessions = read_sessions(spark, data_dir)
+    totals = parse_object("totals")
+    kinds = {"hits": "long", "pageviews": "long", "revenue": "double"}
+    values = [F.coalesce(leaf_number(totals, "transactionRevenue" if name == "revenue" else name), F.lit(0.0))
+              .cast(kind).alias(name) for name, kind in kinds.items()]
+    parts = sessions.select("is_train", "fullVisitorId", "visitId", "visitStartTime", "date", *values,
+                            F.sha2(F.to_json(F.struct(*sessions.columns)), 256).alias("row")).distinct()
+    return parts.groupBy("is_train", "fullVisitorId", "visitId").agg(
+        F.count(F.lit(1)).alias("parts"), F.min("visitStartTime").alias("visitStartTime"), F.min("date").alias("date"),
+        *[F.sum(name).alias(name) for name in kinds])
+
+
 def read_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports as one table tagged by split, columns unchanged."""
     return read_sessions(spark, data_dir)
