@@ -30,6 +30,15 @@ def test_odd_pages(page, text):
     assert html_text.main_text(page) == text
 
 
+STORY = [f"Paragraph {i} of a story that is long enough to be told from a menu." for i in range(6)]
+
+
+def test_story_outside_an_article():
+    """One teaser marked as an article does not replace the story beside it."""
+    page = "<div>" + "".join(f"<p>{p}</p>" for p in STORY) + "</div><article><p>Another story</p></article>"
+    assert html_text.main_text(page).split("\n")[:6] == STORY
+
+
 def test_every_page_gives_one_row(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     out = html_text.extracted_pages(spark, odd)

@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
-A page is cut into lines at its block elements.  Lines in menus, adverts, forms and the like weigh
-nothing; every other line weighs its characters.  Over sliding windows of lines the weights are summed:
-the text surges where the sum leaves zero and dives where it returns.  What lies between the surge and
-the dive with the most text is the main text.
+A page is cut into lines at its block elements, and lines in menus, adverts, forms and the like are taken
+out.  Every other line weighs its characters outside links, or in an article or main element twice all its
+characters.  Over sliding windows of lines the weights are summed: the text surges where the sum leaves
+zero and dives where it returns.  What lies between the surge and the dive with the most text is the main text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,22 +55,35 @@ def _unclosed(name: str, depth: int, rest: str) -> bool:
     return closed < opened + depth
 
 
-def lines(page: str) -> list[tuple[str, bool, bool]]:
-    """The page's lines in order: text, whether it stands aside, whether it lies in an article or main element."""
-    found, held, at = [], [], 0
-    aside, depth, in_main = "", 0, 0
+def lines(page: str) -> list[tuple[str, int]]:
+    """The page's lines in order, without those that stand aside: text and weight."""
+    found, held, links, at = [], [], [], 0
+    aside, depth, in_main, in_link = "", 0, 0, False
+
+    def plain(parts: list[str]) -> str:
+        return " ".join(html.unescape("".join(parts)).split())
 
     def end() -> None:
-        if text := " ".join(html.unescape("".join(held)).split()):
-            found.append((text, bool(aside), in_main > 0))
+        nonlocal in_link
+        if not aside and (text := plain(held)):
+            linked = 0 if in_main or not links else len("".join(plain(links).split()))
+            # Space between links is no text either.
+            weight = 2 * len(text) if in_main else len(text) if not linked else len("".join(text.split())) - linked
+            found.append((text, weight))
         held.clear()
+        links.clear()
+        in_link = False  # a link that is never closed ends with its block
 
     for tag in MARKUP.finditer(page):
         held.append(page[at:tag.start()])
+        if in_link:
+            links.append(held[-1])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
             continue
+        if name == "a":
+            in_link = not tag["close"] and "href" in tag["rest"].lower()
         if name == "br":
             held.append(" ")
         if name not in INLINE:
@@ -99,20 +113,13 @@ def lines(page: str) -> list[tuple[str, bool, bool]]:
 def main_text(page: str | None, window: int = WINDOW) -> str:
     """The main text of a page, one line per block."""
     found = lines(page or "")
-    marked = any(main and not aside for _, aside, main in found)
-    weight = [0 if aside or marked and not main else len(text) for text, aside, main in found]
-    best, most, start = (0, 0), 0, None
-    # A run of lines goes on as long as no window of lines within it is empty.
-    for i in range(len(weight) + 1):
-        if i < len(weight) and sum(weight[max(0, i - window + 1):i + 1]):
-            start = i if start is None else start
-        elif start is not None:
-            if (total := sum(weight[start:i])) > most:
-                best, most = (start, i), total
-            start = None
-    if marked:  # an article may be long parted by what stands aside in it
-        best = (0, len(weight))
-    return "\n".join(text for (text, _, _), w in list(zip(found, weight))[slice(*best)] if w)
+    weights = [w for _, w in found]
+    if not any(weights):  # a page of links only
+        weights = [len(text) for text, _ in found]
+    sums = [sum(weights[i:i + window]) for i in range(max(1, len(found) - window + 1))]
+    stretches = [list(g) for has_text, g in groupby(range(len(sums)), lambda i: sums[i] > 0) if has_text]
+    best = max(stretches, key=lambda s: sum(weights[s[0]:s[-1] + window]), default=[0])
+    return "\n".join(text for text, _ in found[best[0]:best[-1] + window])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", carried: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
