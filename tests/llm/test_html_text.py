@@ -39,6 +39,24 @@ def test_story_outside_an_article():
     assert html_text.main_text(page).split("\n")[:6] == STORY
 
 
+@pytest.mark.parametrize("box", ["<div class=newsletter>{}</div>", "<div>{}</div>"])
+@pytest.mark.parametrize("around", ["<div>{}</div>", "<article>{}</article>"])
+def test_story_parted_by_a_box(around, box):
+    links = "".join(f"<p><a href='/{i}'>Link {i}</a></p>" for i in range(9))
+    page = around.format("".join(f"<p>{p}</p>" for p in STORY[:2]) + box.format(links) + "".join(f"<p>{p}</p>" for p in STORY[2:]))
+    found = html_text.main_text(page).split("\n")
+    assert [p for p in found if p in STORY] == STORY
+    assert ("Link 4" in found) == ("article" in around and "newsletter" not in box)
+
+
+def test_menus_without_a_name_are_left_out():
+    menu = "".join(f"<li><a href='/{i}'>Products {i}</a> </li>" for i in range(9))
+    items = "".join(f"<li>{i} eggs</li>" for i in range(9))
+    found = html_text.main_text(f"<ul>{menu}</ul><p>{STORY[0]}</p><ul>{items}</ul><p>End").split("\n")
+    assert "Products 4" not in found and found[-11:] == [STORY[0], *(f"{i} eggs" for i in range(9)), "End"]
+    assert len(html_text.main_text(menu).split("\n")) == 9
+
+
 def test_every_page_gives_one_row(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     out = html_text.extracted_pages(spark, odd)

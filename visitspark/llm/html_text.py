@@ -3,7 +3,8 @@
 A page is cut into lines at its block elements, and lines in menus, adverts, forms and the like are taken
 out.  Every other line weighs its characters outside links, or in an article or main element twice all its
 characters.  Over sliding windows of lines the weights are summed: the text surges where the sum leaves
-zero and dives where it returns.  What lies between the surge and the dive with the most text is the main text.
+zero and dives where it returns.  Every stretch between a surge and a dive in which a window reaches
+``SURGE`` belongs to the main text, or the heaviest where none does.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 3
+# What a window of a stretch of main text weighs at least: about a short sentence.
+SURGE = 40
 # Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|svg|math|iframe|object|select|textarea|button|title|canvas|audio|video"
 # Elements that stand outside the main text, and words in a class or id that say the same.
@@ -110,16 +113,19 @@ def lines(page: str) -> list[tuple[str, int]]:
     return found
 
 
-def main_text(page: str | None, window: int = WINDOW) -> str:
+def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
     """The main text of a page, one line per block."""
     found = lines(page or "")
     weights = [w for _, w in found]
     if not any(weights):  # a page of links only
         weights = [len(text) for text, _ in found]
     sums = [sum(weights[i:i + window]) for i in range(max(1, len(found) - window + 1))]
-    stretches = [list(g) for has_text, g in groupby(range(len(sums)), lambda i: sums[i] > 0) if has_text]
-    best = max(stretches, key=lambda s: sum(weights[s[0]:s[-1] + window]), default=[0])
-    return "\n".join(text for text, _ in found[best[0]:best[-1] + window])
+    least, kept = min(surge, max(sums)), set()
+    for has_text, stretch in groupby(range(len(sums)), lambda i: sums[i] > 0):
+        stretch = list(stretch)
+        if has_text and max(sums[i] for i in stretch) >= least:
+            kept.update(range(stretch[0], stretch[-1] + window))
+    return "\n".join(text for i, (text, _) in enumerate(found) if i in kept)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", carried: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
