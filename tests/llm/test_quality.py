@@ -29,3 +29,12 @@ def test_odd_rows(spark):
     assert [i for i, _ in out] == [1, 2, 3, 3, 4, 5]
     assert out[0][1] == out[1][1] == 0.0 and out[2][1] > out[5][1]
     assert quality.score_quality(docs.where("doc_id > 9")).count() == 0
+
+
+def test_words_of_any_length_count_whole(spark):
+    """Text without spaces is one word; what comes late in it counts for votes and score."""
+    start = "a" * 100
+    docs = spark.createDataFrame([(1, start), (2, start + "7%" * 100), (3, start + "b")], "doc_id long, text string")
+    votes = {r.doc_id: r.votes for r in quality.score_quality(docs).collect()}
+    assert votes[1] == votes[3] and votes[2][0] == votes[2][3] == "-" and votes[1][0] == votes[1][3] == "+"
+    assert quality.shape(start + ".") == "a."

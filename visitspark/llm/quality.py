@@ -24,7 +24,9 @@ from visitspark.session import materialize
 SIZE = 1 << 12
 # The scorer is fitted on about this many documents; votes are counted over all.
 SAMPLE = 20_000
+# So many words' shapes are remembered, of words up to a length; text without spaces makes words of any length.
 REMEMBERED = 500_000
+SHORT = 64
 PLAIN = frozenset(".,;:!?'\"()-")
 
 
@@ -42,8 +44,8 @@ RUNS = re.compile(r"(.)\1+", re.S)
 
 
 def shape(word: str) -> str:
-    """The kinds of a word's first 64 characters, runs of the same one as one."""
-    return RUNS.sub(r"\1", word[:64].translate(KINDS))
+    """The kinds of a word's characters, runs of the same one as one."""
+    return RUNS.sub(r"\1", word.translate(KINDS))
 
 
 def votes(words: list[str], shapes: Counter, repeated: int) -> str:
@@ -74,7 +76,9 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shapes: Counter = Counter()
             for word, n in counts.items():
                 if (s := known.get(word)) is None:
-                    s = known[word] = shape(word)
+                    s = shape(word)
+                    if len(word) <= SHORT:
+                        known[word] = s
                 shapes[s] += n
             repeated = sum(map(str.__eq__, words, words[1:]))
             hashed: Counter = Counter({0: repeated})
