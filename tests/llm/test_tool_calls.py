@@ -42,6 +42,24 @@ def test_status_order_and_json(spark):
     assert next(r.message for r in out if r.call_id == "late") == '{"arguments":{"a":1,"b":"$early"},"id":"late","result":null,"tool":"add"}'
 
 
+def test_long_chains_and_circles(spark):
+    """Calls in a chain that cite later ones are ordered, and all calls of a circle are found, however long."""
+    cite = lambda name: json.dumps({"a": 1, "b": f"${name}"})
+    chain = [call(1, i, f"c{i}", cite(f"c{i + 1}")) for i in range(60)] + [call(1, 60, "c60", '{"a": 1}')]
+    circle = [call(2, i, f"c{i}", cite(f"c{(i - 1) % 12}")) for i in range(12)]
+    after = [call(2, 20, "follows", cite("c5")), call(2, 21, "free", '{"a": 1}'), call(3, 1, "self", cite("self"))]
+    # Few rows a batch, so that chains go over several batches.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        out = link_tool_calls(spark.createDataFrame(chain + circle + after, COLUMNS), TOOLS).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    state = {(r.conv_id, r.call_id): r.status for r in out}
+    assert {k for k, v in state.items() if v == "circular"} == {(2, f"c{i}") for i in range(12)} | {(2, "follows"), (3, "self")}
+    place = {r.call_id: r.position for r in out if r.conv_id == 1}
+    assert len(place) == 61 and all(place[f"c{i}"] > place[f"c{i + 1}"] for i in range(60))
+
+
 def test_empty_table(spark):
     assert link_tool_calls(spark.createDataFrame([], COLUMNS), TOOLS).count() == 0
 

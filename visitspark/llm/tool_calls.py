@@ -7,6 +7,7 @@ call comes after the calls that it cites.  Arguments are checked against the too
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,9 +19,6 @@ from visitspark.session import materialize
 
 CITED = r'"\$([^"\\]+)"'
 KINDS = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
-# A call that cites a later one moves behind it, one step a round.  What still moves in the second half of
-# these rounds is taken to cite itself, directly or by way of others.
-ROUNDS = 20
 
 
 def canonical(value: object) -> str:
@@ -97,23 +95,58 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
                                     f"turn {kinds['turn']}, status string, message string")
 
 
+def _place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place the calls of each batch behind those that they cite, as far as these are in the batch and can be placed."""
+    for batch in batches:
+        calls = {(r["conv_id"], r["call_id"]): r | {"cites": set(r["cites"])} for r in batch.to_pylist()}
+        citing = defaultdict(list)
+        for r in calls.values():
+            for cited in r["cites"]:
+                citing[r["conv_id"], cited].append(r)
+        ready = [r for r in calls.values() if not r["cites"]]
+        for placed in ready:  # grows while it is read
+            for r in citing[placed["conv_id"], placed["call_id"]]:
+                r["position"] = max(r["position"], placed["position"] + 1)
+                r["cites"].remove(placed["call_id"])
+                if not r["cites"]:
+                    ready.append(r)
+        yield pa.RecordBatch.from_pylist([r | {"cites": list(r["cites"])} for r in calls.values()], batch.schema)
+
+
 def _positions(calls: DataFrame) -> DataFrame:
-    """(``conv_id``, ``call_id``, ``position``, ``circular``) of the calls that can't stay at their turn.
+    """(``conv_id``, ``call_id``, ``position``, ``circular``) of every call.
 
-    Only citations of calls that aren't made yet start a move, so a log in order needs no round.
+    In conversations where each call cites earlier ones only, calls stay at their turn.  In the others each round
+    places the calls whose cited calls are all placed: within a batch of rows along whole chains, and between
+    batches by a join.  When a round places none that others wait for, what is left is circular.
     """
     key = ["conv_id", "call_id"]
     at = materialize(calls.groupBy(*key).agg(F.max("turn").alias("position")), "positions")
+    turns = at.select(*key, F.coalesce("position", F.lit(0)).alias("position"))
     cites = calls.select(*key, F.explode(F.regexp_extract_all("arguments", F.lit(CITED), F.lit(1))).alias("cited")).distinct()
-    cites = materialize(cites.join(at.select("conv_id", F.col("call_id").alias("cited")), ["conv_id", "cited"]), "citations")
-    late = []
-    for turn in range(ROUNDS):
-        before = at.select("conv_id", F.col("call_id").alias("cited"), (F.col("position") + 1).alias("least"))
-        least = cites.join(before, ["conv_id", "cited"]).groupBy(*key).agg(F.max("least").alias("least"))
-        moved = materialize(at.join(least, key).where("least > position").select(*key, "least"), "moved")
-        if moved.isEmpty():
-            return at.withColumn("circular", F.lit(False))
-        late += [moved.select(*key)] if turn >= ROUNDS // 2 else []
-        at = materialize(at.join(moved, key, "left").select(*key, F.greatest("position", "least").alias("position")), "positions")
-    circular = reduce(DataFrame.union, late).distinct().withColumn("circular", F.lit(True))
-    return at.join(circular, key, "left")
+    cites = cites.join(turns.select("conv_id", F.col("call_id").alias("cited"), F.col("position").alias("before")), ["conv_id", "cited"])
+    cites = materialize(cites.join(turns, key), "citations")
+    mixed = materialize(cites.where("before >= position").select("conv_id").distinct(), "out-of-order")
+    if mixed.isEmpty():
+        return at.withColumn("circular", F.lit(False))
+
+    cited = cites.groupBy(*key).agg(F.collect_list("cited").alias("cites"))
+    none = F.array().cast("array<string>")
+    waiting = turns.join(mixed, "conv_id", "left_semi").join(cited, key, "left").select(*key, "position", F.coalesce("cites", none).alias("cites"))
+    kinds = ", ".join(f"{c} {k}" for c, k in waiting.dtypes)
+    found = []
+    while True:
+        tried = waiting.repartitionByRange("conv_id", "position", "call_id").sortWithinPartitions("conv_id", "position")
+        tried = materialize(tried.mapInArrow(_place, kinds), "placed")
+        placed, left = tried.where("size(cites) = 0"), tried.where("size(cites) > 0")
+        found.append(placed.select(*key, F.col("position").alias("moved"), F.lit(False).alias("circular")))
+        before = placed.select("conv_id", F.col("call_id").alias("cited"), (F.col("position") + 1).alias("least"))
+        met = materialize(left.select(*key, F.explode("cites").alias("cited")).join(before, ["conv_id", "cited"])
+                          .groupBy(*key).agg(F.max("least").alias("least"), F.collect_list("cited").alias("met")), "met")
+        if met.isEmpty():
+            found.append(left.select(*key, F.col("position").alias("moved"), F.lit(True).alias("circular")))
+            break
+        waiting = left.join(met, key, "left").select(
+            *key, F.greatest("position", "least").alias("position"), F.array_except("cites", F.coalesce("met", none)).alias("cites"))
+    return at.join(reduce(DataFrame.union, found), key, "left").select(
+        *key, F.coalesce("moved", "position").alias("position"), F.coalesce("circular", F.lit(False)).alias("circular"))
