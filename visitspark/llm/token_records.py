@@ -120,8 +120,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "d
     """Write every document's ids with ``end_id`` after them in ascending id order; returns the index.
 
     The files of ``folder``/data follow each other by ``part``; the index lies in ``folder``/index.  A null text
-    counts as empty and has the end id only.  Rows repeated under one id are written one by one, in the
-    order of their texts.  An empty table gives an empty index.
+    counts as empty and has the end id only.  Rows without an id are left out, as a record is found by its
+    id.  Rows repeated under one id are written one by one, in the order of their texts.  An empty table
+    gives an empty index.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
