@@ -15,6 +15,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from visitspark.llm.texts import documents
 from visitspark.session import scratch_path
 
 END_ID = 1
-# Words whose ids a task remembers; beyond that it starts anew.
+# Words whose ids a worker process remembers; beyond that it starts anew.
 REMEMBERED = 1_000_000
 INDEX = "id long, part int, file string, offset long, length long, n_tokens long"
 
@@ -115,6 +116,12 @@ class WordEncoder:
             yield b"".join(map(self.known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this worker process, which keeps its words from task to task."""
+    return WordEncoder(path)
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
                   end_id: int = END_ID) -> DataFrame:
     """Write every document's ids with ``end_id`` after them in ascending id order; returns the index.
@@ -125,7 +132,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "d
     gives an empty index.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         end = np.array([end_id], f"<u{encoder.width}").tobytes()
         store, path = fs.FileSystem.from_uri(f"{folder}/data")
         store.create_dir(path)
