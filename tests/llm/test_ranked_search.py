@@ -41,6 +41,7 @@ def test_all_documents(spark, odd):
 @pytest.mark.parametrize(("postings", "terms"), [(1, 3), (10, 1_000_000), (500_000, 1)])
 def test_odd_rows(spark, monkeypatch, postings, terms):
     monkeypatch.setattr(ranked_search, "POSTINGS", postings)
+    monkeypatch.setattr(ranked_search, "SHARE", postings)
     monkeypatch.setattr(ranked_search, "TERMS", terms)
     docs = [(1, None), (2, ""), (3, " .,\n"), (4, "red fox, RED Fox; Élan élan"), (5, "red fox"), (5, "red fox"), (6, "red fox"),
             (7, "x1 x2_x3 fox\x00fox " * 300), (8, "漢字 fox ½"), (9, "blue"), (10, "the red")]

@@ -20,14 +20,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitspark.llm.texts import documents
+from visitspark.operators.numbering import fits_broadcast, hash_bucket
 from visitspark.session import materialize
 
 BEST = 10
 # A block ends with the document that brings it to so many postings or documents.
 POSTINGS = 500_000
 DOCUMENTS = 1 << 16
+# A stratum with more postings than this is divided among several tasks.
+SHARE = 2_000_000
 # Query terms, with repeats across queries, that are searched in one pass over the index.
-TERMS = 1_000_000
+TERMS = 100_000
+# Blocks whose bounds are ordered before they are visited.
+VISITED = 64
 # Bytes of a term: digits, letters, and all that are part of a character beyond ASCII.
 _TERM = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 SPACED = bytes(c if c in _TERM else 32 for c in range(256)).lower()
@@ -39,7 +44,7 @@ def terms(text: str) -> list[bytes]:
 
 
 def count_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``n`` (terms with repeats), ``terms`` (distinct ones, parted by spaces) and ``tfs`` of texts with terms."""
+    """Texts with terms: ``id``, ``n`` (terms with repeats), ``distinct``, ``terms`` (parted by spaces) and their ``tfs``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -47,14 +52,15 @@ def count_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 held = terms(text.as_py())
                 if held:
                     found = Counter(held)
-                    rows.append((doc.as_py(), len(held), b" ".join(found), np.fromiter(found.values(), np.int64).tobytes()))
+                    rows.append((doc.as_py(), len(held), len(found), b" ".join(found), np.fromiter(found.values(), np.int64).tobytes()))
             if rows:
-                doc, n, words, tfs = zip(*rows)
-                yield pa.record_batch([pa.array(doc, pa.int64()), pa.array(n, pa.int64()), pa.array(words, pa.binary()),
-                                       pa.array(tfs, pa.binary())], names=["id", "n", "terms", "tfs"])
+                doc, n, distinct, words, tfs = zip(*rows)
+                yield pa.record_batch([*(pa.array(x, pa.int64()) for x in (doc, n, distinct)), pa.array(words, pa.binary()),
+                                       pa.array(tfs, pa.binary())], names=["id", "n", "distinct", "terms", "tfs"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(run, "id long, n long, terms binary, tfs binary")
+    return rows.where("id IS NOT NULL AND text IS NOT NULL").mapInArrow(
+        run, "id long, n long, distinct long, terms binary, tfs binary")
 
 
 class _Open:
@@ -108,9 +114,13 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         if block:
             yield pa.RecordBatch.from_pylist([block.close()])
 
-    # A stratum with very many documents is divided by id among several tasks.
-    sorted_ = counted.withColumn("m", m).repartitionByRange("m", "id").sortWithinPartitions("m", "id")
-    return materialize(sorted_.select("m", "id", "terms", "tfs").mapInArrow(run, BLOCKS), "search-index"), number
+    # Hashed strata spread the long documents over all tasks, where ranges would put them into the last one.
+    counted = counted.withColumn("m", m)
+    shares = materialize(counted.groupBy("m").agg((F.floor(F.sum("distinct") / SHARE) + 1).alias("shares")), "strata")
+    placed = counted.join(F.broadcast(shares) if fits_broadcast(shares) else shares, "m").withColumn(
+        "share", F.pmod(hash_bucket(F.col("id"), buckets=1 << 30), F.col("shares")))
+    ordered = placed.repartition("m", "share").sortWithinPartitions("m", "share", "id")
+    return materialize(ordered.select("m", "id", "terms", "tfs").mapInArrow(run, BLOCKS), "search-index"), number
 
 
 def _find(wanted: pa.Array, held: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -138,29 +148,35 @@ def _frequencies(index: DataFrame, wanted: list[bytes]) -> np.ndarray:
 
 
 class _Block:
-    """A block's postings of the wanted terms, with what a term of each ``tf`` adds in this stratum."""
+    """A block's postings of the wanted terms, each with what it adds for a term of weight 1."""
 
-    def __init__(self, row: dict, wanted: pa.Array, weights: np.ndarray):
+    def __init__(self, row: dict, wanted: pa.Array):
         self.ids = np.frombuffer(row["ids"], np.int64)
-        here, at = _find(wanted, row["terms"])
-        ends = np.cumsum(np.frombuffer(row["df"], np.int32), dtype=np.int64)
-        self.spans = {t: (0 if a == 0 else int(ends[a - 1]), int(ends[a])) for t, a in zip(here.tolist(), at.tolist())}
-        tfs = np.frombuffer(row["tfs"], np.int32)
-        kinds, which = np.unique(tfs, return_inverse=True)
-        # Once for each tf of the stratum; Python's integers, as 10^9 times tf may pass 64 bits.
-        impact = np.array([10**9 * tf // (1000 * tf + 8 * row["m"]) for tf in kinds.tolist()], np.int64)
-        self.impact, self.which, self.places = impact, which, np.frombuffer(row["places"], np.uint16)
-        # Postings start with the highest tf, so a term's first one has its greatest impact.
-        self.most = np.zeros(len(wanted), np.int64)
-        starts = np.array([s for s, _ in self.spans.values()], np.int64)
-        self.most[here] = weights[here] * impact[which[starts]]
+        self.here, at = _find(wanted, row["terms"])
+        df = np.frombuffer(row["df"], np.int32)
+        ends = np.cumsum(df, dtype=np.int64)
+        tfs, places = np.frombuffer(row["tfs"], np.int32), np.frombuffer(row["places"], np.uint16)
+        spans = [slice(e - n, e) for e, n in zip(ends[at].tolist(), df[at].tolist())]
+        tfs = np.concatenate([tfs[:0], *(tfs[span] for span in spans)])
+        self.places = np.concatenate([places[:0], *(places[span] for span in spans)])
+        kinds = np.unique(tfs).astype(np.int64)
+        impact = 10**9 * kinds // (1000 * kinds + 8 * row["m"])  # once for each tf of the stratum
+        self.impact = impact.astype(np.int32)[np.searchsorted(kinds, tfs)]
+        self.starts = np.concatenate(([0], np.cumsum(df[at], dtype=np.int64)))
+        self.spans = dict(zip(self.here.tolist(), zip(self.starts.tolist(), self.starts[1:].tolist())))
+
+    def greatest(self, terms: int) -> np.ndarray:
+        """The greatest impact of each term; a term's postings start with its highest ``tf``."""
+        most = np.zeros(terms, np.int64)
+        most[self.here] = self.impact[self.starts[:-1]]
+        return most
 
     def scores(self, query: list[tuple[int, int]]) -> np.ndarray:
         total = np.zeros(len(self.ids), np.int64)
         for term, weight in query:
             if term in self.spans:
                 span = slice(*self.spans[term])
-                total[self.places[span]] += (weight * self.impact)[self.which[span]]
+                total[self.places[span]] += np.multiply(self.impact[span], weight, dtype=np.int64)
         return total
 
 
@@ -172,16 +188,16 @@ def _search(index: DataFrame, queries: list[tuple[int, Counter]], number: int, b
                        np.int64)
     asked = [[(numbered[t], int(weights[numbered[t]]) * n) for t, n in q.items()] for _, q in queries]
     pair_term = np.array([numbered[t] for _, q in queries for t in q], np.int64)
-    pair_n = np.array([n for _, q in queries for n in q.values()], np.int64)
+    pair_weight = np.array([weight for query in asked for _, weight in query], np.int64)
     starts = np.cumsum([0] + [len(q) for _, q in queries[:-1]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = pa.array(wanted, pa.binary())
         top = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in queries]
         least = np.ones(len(queries), np.int64)  # what a score must reach to be among the best
-        for batch in batches:
-            blocks = [_Block(row, held, weights) for row in batch.to_pylist()]
-            bounds = np.stack([np.add.reduceat(b.most[pair_term] * pair_n, starts) for b in blocks])
+        for rows in (batch.slice(at, VISITED) for batch in batches for at in range(0, batch.num_rows, VISITED)):
+            blocks = [_Block(rows.slice(i, 1).to_pylist()[0], held) for i in range(rows.num_rows)]
+            bounds = np.stack([np.add.reduceat(b.greatest(len(wanted))[pair_term] * pair_weight, starts) for b in blocks])
             for q, order in enumerate(np.argsort(-bounds, axis=0).T):
                 for i in order:
                     if bounds[i, q] < least[q]:
