@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["train_sessions", "score_sessions", "visit_report", "score_template",
+TABLES = ["train_sessions", "score_sessions", "visit_report", "report_exports", "score_template",
           "applicant_features", "fold_importances"]
 
 

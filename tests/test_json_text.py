@@ -30,6 +30,14 @@ def test_keywords(spark):
     assert {r[0]: r[1] for r in got} == cells
 
 
+def test_wide_cells(spark):
+    members = {f"k{i}": i for i in range(20_000)}
+    cells = [json.dumps({**members, "a": 1.50}), json.dumps({"o": members, **members, "a": "x"}), json.dumps(members)]
+    rows = spark.createDataFrame(list(enumerate(cells)), "i int, c string")
+    got = rows.orderBy("i").select(exact_text("c", parse_object("c"), "a")).collect()
+    assert [r[0] for r in got] == ["1.5", "x", None]
+
+
 def _object(cell):
     try:
         value = json.loads(cell, parse_int=str, parse_float=str)

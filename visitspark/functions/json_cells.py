@@ -81,11 +81,11 @@ def _member_as_written(cell: str | Column, keys: tuple[str, ...], value: str) ->
     Other members are skipped whole, with strings and objects (nested up to three deep) in them, so a key
     of the same name elsewhere is never taken.
     """
-    # Plain characters are matched possessively, so the regex engine recurses once per member.
     other = r'[^"{}]++|' + _STRING
     for _ in range(3):
         other += r"|\{(?:" + other + r")*+\}"
-    path = "".join(r"\s*+\{(?:" + other + r')*?"' + key + r'"\s*+:' for key in keys)
+    # The members before the key are matched possessively too, so an object may have any number of them.
+    path = "".join(rf'\s*+\{{(?:(?!"{key}"\s*+:)(?:{other}))*+"{key}"\s*+:' for key in keys)
     return F.regexp_extract(_col(cell), "^" + path + r"\s*+" + value, 1)
 
 

@@ -1,16 +1,9 @@
-"""Boosted trees from Spark MLlib, with held-aside early stopping and fold fitting.
-
-MLlib's ``GBTRegressor`` has no patience setting, so ``fit_with_patience``
-fits a growing number of rounds, reads the validation curve from
-``evaluateEachIteration`` and stops growing once ``patience`` rounds pass
-without improvement; the model is then refitted to exactly the best round.
-A fit is deterministic for a fixed seed, so the refit equals the best prefix.
+"""Boosted trees from Spark MLlib with a fixed number of rounds, and their validation curves.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -73,30 +66,6 @@ def best_round(curve: list[float], patience: int) -> tuple[int, bool]:
     return best_i + 1, False
 
 
-@dataclass
-class EarlyStopped:
-    model: GBTRegressionModel
-    best_round: int
-    val_rmse: float
-    rounds_fitted: int
-
-
-def fit_with_patience(train: DataFrame, valid: DataFrame, label: str = "label", max_rounds: int = 1000,
-                      patience: int = 200, start: int = 64, seed: int = 7, **params) -> EarlyStopped:
-    """Boosted trees whose round count is the best prefix on ``valid`` (both assembled)."""
-    rounds = min(start, max_rounds)
-    while True:
-        model = regressor(rounds, label, seed, **params).fit(train)
-        curve = validation_curve(model, valid)
-        best, stopped = best_round(curve, patience)
-        if stopped or rounds >= max_rounds:
-            break
-        rounds = min(max(rounds * 2, best + patience + 1), max_rounds)
-    fitted = rounds
-    final = model if best == rounds else regressor(best, label, seed, **params).fit(train)
-    return EarlyStopped(final, best, curve[best - 1], fitted)
-
-
 def importances(model, features: list[str]) -> list[tuple[str, float]]:
     vec = model.featureImportances
     return [(f, float(vec[i])) for i, f in enumerate(features)]

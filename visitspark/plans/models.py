@@ -3,14 +3,13 @@ plus the applicant default classifier.
 
 Level 1 predicts each session's log revenue out of fold, with folds grouped
 by visitor.  Level 2 rolls sessions and their level-1 predictions up to
-visitors and cross-fits a visitor model on the same folds.  Fold models are
-fitted concurrently from driver threads (each fit is a set of Spark jobs), and
-every fitted table is persisted only while the folds use it.
+visitors and cross-fits a visitor model on the same folds.  Both levels train
+until the error on visitors held aside stops falling.  A job's folder keeps the
+fitted model, its predictions, its errors and its importances.
 """
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,71 +17,98 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitspark.functions.calendar import calendar_columns
-from visitspark.functions.json_cells import flatten_declared
+from visitspark.functions.json_cells import ADWORDS_KEYS, flatten_declared, leaf_text, parse_object
 from visitspark.functions.measures import with_totals
 from visitspark.functions.target import revenue_from_log
-from visitspark.operators import boosting, columns, encoders, metrics, rollup
+from visitspark.operators import boosting, columns, encoders, grown_trees, metrics, rollup
 from visitspark.operators.folds import group_kfold, shuffled_kfold
 from visitspark.operators.numbering import seeded_uniform
 from visitspark.session import materialize, scratch_path
-from visitspark.sources import stores
-from visitspark.sources.tables import TRAIN, read_applicants, read_sessions
-
-log = logging.getLogger(__name__)
+from visitspark.sources import keyed, stores
+from visitspark.sources.tables import SCORE, TRAIN, read_applicants, read_sessions
+from visitspark.streaming import sessions as streams
 
 NUMERIC_TOTALS = ["hits", "pageviews", "bounces", "newVisits"]
 # Category leaves of the holdout baseline model.
 BASELINE_CATEGORIES = {
     "device": ["browser", "operatingSystem", "deviceCategory", "isMobile"],
     "geoNetwork": ["continent", "subContinent", "country", "region", "metro", "city", "networkDomain"],
-    "trafficSource": ["campaign", "source", "medium", "keyword", "referralPath", "adContent", "isTrueDirect"],
+    "trafficSource": ["campaign", "source", "medium", "keyword", "referralPath", "adContent", "isTrueDirect",
+                      "adwordsClickInfo"],
 }
 # Category leaves of the compact session model.
 COMPACT_CATEGORIES = {"device": ["browser", "deviceCategory", "operatingSystem"], "geoNetwork": ["country"]}
 
 
+# Rounds without a lower error after which training stops, and the share of visitors held aside to measure it.
+PATIENCE = 200
+MAX_ROUNDS = 1000
+ASIDE = 0.2
+
+
 @dataclass
 class ModelFrame:
     rows: DataFrame          # keys, label y (train rows), feature columns as doubles
     features: list[str]
+    written: DataFrame       # the same rows before their categories were coded
+    dictionary: DataFrame    # column, value, code
 
 
-def session_model_frame(sessions: DataFrame, categories: dict[str, list[str]], calendar: bool = False,
-                        start_time: bool = False) -> ModelFrame:
-    """Session rows as numeric model input.
+def category_columns(categories: dict[str, list[str]]) -> list[str]:
+    """Names of the category columns of ``session_columns``; ``adwordsClickInfo`` stands for its nested leaves."""
+    names = ["channelGrouping"]
+    for cell, keys in categories.items():
+        for key in keys:
+            names += [f"{cell}_{key}_{inner}" for inner in ADWORDS_KEYS] if key == "adwordsClickInfo" else [f"{cell}_{key}"]
+    return names
+
+
+def numeric_features(calendar: bool = False, start_time: bool = False) -> list[str]:
+    return ([f"totals_{k}" for k in NUMERIC_TOTALS] + ["visit_number"] + ["weekday", "hour"] * calendar
+            + ["start_time"] * start_time)
+
+
+def session_columns(sessions: DataFrame, categories: dict[str, list[str]], calendar: bool = False,
+                    start_time: bool = False) -> DataFrame:
+    """Keys, label, numeric features and category texts of sessions, row by row, so that streams can use it too.
 
     Totals hits, pageviews, bounces and newVisits (missing 0), visit number,
-    optional UTC weekday and hour, optional start time, and codes of channel
-    and the given category leaves (sorted codes over both splits; null as
-    'nan').  Label ``y = ln(1 + revenue)`` with absent revenue 0; ``revenue`` keeps the
-    number itself (null when absent).
+    optional UTC weekday and hour, optional start time, and the channel
+    and the given category leaves.  Label ``y = ln(1 + revenue)`` with absent revenue 0;
+    ``revenue`` keeps the number itself (null when absent).
     """
-    spec = {c: list(k) for c, k in categories.items()}
-    spec.setdefault("totals", [])
-    spec["totals"] = spec["totals"] + NUMERIC_TOTALS + ["transactionRevenue"]
     keep = ["is_train", "row_id", "fullVisitorId", "visitStartTime", "visitNumber", "date", "channelGrouping"]
-    flat = flatten_declared(sessions, spec, keep=keep,
+    names = category_columns(categories)
+    clicks = [c for c in names if c.startswith("trafficSource_adwordsClickInfo_")]
+    traffic = parse_object("trafficSource")
+    sessions = sessions.select("*", *[leaf_text(traffic, "adwordsClickInfo", c.rsplit("_", 1)[1]).alias(c) for c in clicks])
+    spec = {cell: [k for k in keys if k != "adwordsClickInfo"] for cell, keys in categories.items()}
+    spec["totals"] = spec.get("totals", []) + NUMERIC_TOTALS + ["transactionRevenue"]
+    flat = flatten_declared(sessions, spec, keep=keep + clicks,
                             numeric={"totals": set(NUMERIC_TOTALS + ["transactionRevenue"])})
-    cat_cols = ["channelGrouping"] + [f"{c}_{k}" for c, ks in categories.items() for k in ks]
-    numeric = [f"totals_{k}" for k in NUMERIC_TOTALS]
-    extra = []
-    cols = [F.col(c) for c in keep] + [F.col(c) for c in cat_cols if c not in keep]
-    cols += [F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in numeric]
+    cols = [F.col(c) for c in keep] + [F.col(c) for c in names if c not in keep]
+    cols += [F.coalesce(F.col(f"totals_{k}"), F.lit(0.0)).alias(f"totals_{k}") for k in NUMERIC_TOTALS]
     cols.append(F.log1p(F.coalesce(F.col("totals_transactionRevenue"), F.lit(0.0))).alias("y"))
     cols.append(F.col("totals_transactionRevenue").alias("revenue"))
+    cols.append(F.col("visitNumber").cast("double").alias("visit_number"))
     if calendar:
         parts = calendar_columns("visitStartTime")
         cols += [parts[1].cast("double").alias("weekday"), parts[2].cast("double").alias("hour")]
-        extra += ["weekday", "hour"]
-    framed = flat.select(*cols).withColumn("visit_number", F.col("visitNumber").cast("double"))
     if start_time:
-        framed = framed.withColumn("start_time", F.col("visitStartTime").cast("double"))
-        extra.append("start_time")
+        cols.append(F.col("visitStartTime").cast("double").alias("start_time"))
+    return flat.select(*cols)
+
+
+def session_model_frame(sessions: DataFrame, categories: dict[str, list[str]], calendar: bool = False,
+                        start_time: bool = False) -> ModelFrame:
+    """Sessions as numeric model input: ``session_columns`` with each category text replaced by its
+    code (sorted codes over all given sessions; null as 'nan')."""
     # The JSON cells are parsed once here; dictionary jobs and fits read the written columns.
-    framed = materialize(framed, "model-frame")
-    dictionary = encoders.category_dictionary(framed, cat_cols)
-    coded = encoders.encode_categories(framed, cat_cols, dictionary)
-    return ModelFrame(coded, numeric + ["visit_number"] + extra + cat_cols)
+    framed = materialize(session_columns(sessions, categories, calendar, start_time), "model-frame")
+    names = category_columns(categories)
+    dictionary = materialize(encoders.category_dictionary(framed, names), "categories")
+    coded = encoders.encode_categories(framed, names, dictionary)
+    return ModelFrame(coded, numeric_features(calendar, start_time) + names, framed, dictionary)
 
 
 def _compact_frame(spark: SparkSession, data_dir: str) -> ModelFrame:
@@ -117,54 +143,62 @@ def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return boosted_regression_fit(spark, data_dir).predictions
 
 
-def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = 1000, patience: int = 200,
-                   stop_fraction: float = 0.2, seed: int = 7) -> DataFrame:
+def best_iteration(spark: SparkSession, data_dir: str, max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
+                   stop_fraction: float = ASIDE, seed: int = 7) -> DataFrame:
     """Rounds chosen as the best prefix on a stop set drawn from the train rows."""
     frame = session_model_frame(read_sessions(spark, data_dir, row_id=True, splits=(TRAIN,)),
                                 COMPACT_CATEGORIES, calendar=True)
-    data = boosting.assemble(frame.rows, frame.features).withColumn(
-        "_stop", seeded_uniform(F.col("row_id"), seed=seed) < stop_fraction).select("features", "y", "_stop").persist()
-    try:
-        result = boosting.fit_with_patience(data.where(~F.col("_stop")), data.where(F.col("_stop")), "y",
-                                            max_rounds, patience, start=patience + 64, seed=seed, maxDepth=3)
-    finally:
-        data.unpersist()
-    return spark.createDataFrame([(result.best_round, float(result.val_rmse), result.rounds_fitted)],
+    rows = materialize(frame.rows.select("row_id", "y", *frame.features, F.lit(1).alias("fold"),
+                                         (seeded_uniform(F.col("row_id"), seed=seed) < stop_fraction).alias("stop")), "stop-rows")
+    model = grown_trees.grow(rows, frame.features, "y", [0], ["row_id"], max_rounds=max_rounds, patience=patience, seed=seed)
+    curve = model.curve(0)
+    return spark.createDataFrame([(model.best_round(0), min(curve) if curve else None, len(model.rounds))],
                                  "best_round int, val_rmse double, rounds_fitted int")
 
 
 @dataclass
 class Holdout:
     scores: DataFrame
-    val_rmse: float
-    zero_rmse: float
-    best_round: int
-
-
-def holdout_baseline_fit(spark: SparkSession, data_dir: str, cutoff: str = "20240531",
-                         patience: int = 30, max_rounds: int = 300, seed: int = 7,
-                         out_path: str | None = None) -> Holdout:
-    """Session model fitted on train rows up to the cutoff date, stopped on later train rows."""
-    frame = session_model_frame(read_sessions(spark, data_dir, row_id=True), BASELINE_CATEGORIES,
-                                start_time=True)
-    late = F.to_date(F.col("date"), "yyyyMMdd") > F.to_date(F.lit(cutoff), "yyyyMMdd")
-    data = boosting.assemble(frame.rows, frame.features).withColumn("_late", F.coalesce(late, F.lit(False)))
-    data = data.select("is_train", "fullVisitorId", "features", "y", "_late").persist()
-    try:
-        train = data.where(F.col("is_train"))
-        fit = boosting.fit_with_patience(train.where(~F.col("_late")), train.where(F.col("_late")), "y",
-                                         max_rounds, patience, start=patience + 32, seed=seed,
-                                         maxDepth=3, stepSize=0.1)
-        zero = train.where(F.col("_late")).agg(F.sqrt(F.avg(F.col("y") * F.col("y")))).first()[0]
-    finally:
-        data.unpersist()
-    scored = boosting.clipped_prediction(data.where(~F.col("is_train")), fit.model, "p")
-    scores = rollup.visitor_log_revenue(scored.withColumn("q", F.expm1("p")), "q", ["fullVisitorId"],
-                                        "PredictedLogRevenue")
-    path = out_path or scratch_path(spark, "holdout-scores")
-    stores.write_scores(scores, path)
-    log.info("holdout validation rmse %.6f (zero %.6f), %d rounds", fit.val_rmse, zero, fit.best_round)
-    return Holdout(stores.read_scores(spark, path), fit.val_rmse, float(zero or 0.0), fit.best_round)
+    report: DataFrame        # n, model_rmse, zero_rmse, best_round
+    model: grown_trees.Ensemble
+    frame: ModelFrame
+
+
+def fit_until(frame: ModelFrame, cutoff: str, folder: str, patience: int = 100, max_rounds: int = MAX_ROUNDS,
+              seed: int = 7) -> tuple[grown_trees.Ensemble, DataFrame]:
+    """A session model fitted on labelled sessions up to the cutoff date and stopped on later ones.
+
+    Returns the model, saved in ``folder``, and the later sessions.  Rows without a valid date count as early.
+    """
+    late = F.coalesce(F.try_to_date(F.col("date"), "yyyyMMdd") > F.to_date(F.lit(cutoff), "yyyyMMdd"), F.lit(False))
+    train = materialize(frame.rows.where("is_train").select("row_id", "y", *frame.features, F.lit(1).alias("fold"),
+                                                            late.alias("stop")), "holdout-rows")
+    model = grown_trees.grow(train, frame.features, "y", [0], ["row_id"], folder, max_rounds=max_rounds, patience=patience, seed=seed)
+    return model, train.where("stop")
+
+
+def holdout_baseline_fit(spark: SparkSession, data_dir: str, cutoff: str = "20240531", patience: int = 100,
+                         max_rounds: int = MAX_ROUNDS, out_path: str | None = None) -> Holdout:
+    """Session model fitted on train rows up to the cutoff date, stopped on later train rows.
+
+    ``out_path`` gets the ``model``, one score per visitor (``scores``) and the ``report`` of its error on the later rows.
+    """
+    out = out_path or scratch_path(spark, "holdout")
+    frame = session_model_frame(read_sessions(spark, data_dir, row_id=True), BASELINE_CATEGORIES, start_time=True)
+    model, late = fit_until(frame, cutoff, f"{out}/model", patience, max_rounds)
+    p = F.greatest(F.col("predictions")[0], F.lit(0.0))
+    error = model.predict(late, ["y"]).agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg((p - F.col("y")) ** 2)).alias("model_rmse"),
+        F.sqrt(F.avg(F.col("y") ** 2)).alias("zero_rmse"))
+    error.withColumn("best_round", F.when(F.col("n") > 0, F.lit(model.best_round(0)))).write.parquet(f"{out}/report")
+    scored = model.predict(frame.rows.where("NOT is_train"), ["fullVisitorId"]).withColumn("q", F.expm1(p))
+    stores.write_scores(rollup.visitor_log_revenue(scored, "q", ["fullVisitorId"], "PredictedLogRevenue"), f"{out}/scores")
+    return Holdout(stores.read_scores(spark, f"{out}/scores"), spark.read.parquet(f"{out}/report"), model, frame)
+
+
+def holdout_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the time-validated session model on later sessions, beside that of predicting zero."""
+    return holdout_baseline_fit(spark, data_dir).report
 
 
 def holdout_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,39 +206,56 @@ def holdout_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_baseline_fit(spark, data_dir).scores
 
 
+def streaming_visitor_scores(spark: SparkSession, data_dir: str, cutoff: str = "20240531") -> DataFrame:
+    """Each visitor's predicted log revenue, kept up to date while their sessions arrive.
+
+    A session model is fitted on the labelled sessions and saved with its category codes; the stream is scored with what
+    was saved.  Categories that the model has not seen get a code of their own.
+    """
+    root = scratch_path(spark, "visitor-score-stream")
+    frame = session_model_frame(read_sessions(spark, data_dir, row_id=True, splits=(TRAIN,)), BASELINE_CATEGORIES, start_time=True)
+    fit_until(frame, cutoff, f"{root}/model")
+    frame.dictionary.write.parquet(f"{root}/categories")
+    score_stream(spark, f"{data_dir}/{SCORE}.parque[t]", root)  # as a pattern, the path may be a single file
+    return keyed.latest(spark, f"{root}/table").select("fullVisitorId", "sessions", "PredictedLogRevenue")
+
+
+def score_stream(spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None) -> None:
+    """Score the session files in ``folder`` that ``root`` hasn't seen yet with the session model saved there."""
+    names, dictionary = category_columns(BASELINE_CATEGORIES), spark.read.parquet(f"{root}/categories")
+
+    def prepare(stream: DataFrame) -> DataFrame:
+        rows = stream.select(F.lit(False).alias("is_train"), F.lit(0).cast("long").alias("row_id"), "*")
+        return encoders.encode_categories(session_columns(rows, BASELINE_CATEGORIES, start_time=True), names, dictionary)
+
+    streams.running_visitor_scores(spark, folder, grown_trees.load(spark, f"{root}/model"), prepare, f"{root}/table",
+                                   f"{root}/checkpoint", files_per_batch=files_per_batch)
+
+
 # ------------------------------------------------------------------ cross-fitting
 
-def cross_fit_boosted(data: DataFrame, features: list[str], label: str, k: int, rounds: int, seed: int,
-                      key: list[str], **params) -> tuple[DataFrame, list[tuple[int, str, float]], DataFrame]:
+def cross_fit_trees(data: DataFrame, features: list[str], label: str, k: int, key: list[str], out: str, name: str,
+                    settings: grown_trees.Settings, patience: int = PATIENCE, seed: int = 42) -> tuple[DataFrame, grown_trees.Ensemble]:
     """Out-of-fold predictions for train rows and per-fold predictions for score rows.
 
-    ``data`` has ``is_train``, ``fold`` (train rows), the key columns, the label
-    and the features.  Returns the long prediction table (is_train, key...,
-    fold, prediction clipped at 0), per-fold importances, and the persisted
-    model input, which the caller unpersists once the predictions are saved.
+    ``data`` is a written table with ``is_train``, ``fullVisitorId``, ``fold`` (train rows), the key columns, the label
+    and the features.  A fifth of the visitors outside a fold tell when its model stops.  ``out`` gets the
+    ``model``, the ``predictions`` under ``name`` (is_train, key..., fold, prediction clipped at 0), and the
+    ``rmse`` and ``importances`` by fold.  Training that was broken off is resumed.
     """
-    assembled = boosting.assemble(data, features).select("is_train", "fold", *key, label, "features").persist()
-    assembled.count()  # fill the cache once before the concurrent fits read it
-    train = assembled.where(F.col("is_train"))
-    score = assembled.where(~F.col("is_train"))
-
-    def fit(f):
-        return f, boosting.regressor(rounds, label, seed, **params).fit(train.where(F.col("fold") != f))
-
-    with ThreadPoolExecutor(k) as pool:
-        models = dict(pool.map(fit, range(1, k + 1)))
-    parts = []
-    imps = []
-    for f, model in sorted(models.items()):
-        held = boosting.clipped_prediction(train.where(F.col("fold") == f), model)
-        sc = boosting.clipped_prediction(score.withColumn("fold", F.lit(f)), model)
-        parts += [held.select("is_train", *key, "fold", "prediction"),
-                  sc.select("is_train", *key, F.col("fold").cast("int"), "prediction")]
-        imps += [(f, name, value) for name, value in boosting.importances(model, features)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, imps, assembled
+    spark = data.sparkSession
+    train = data.where("is_train").withColumn("stop", seeded_uniform(F.col("fullVisitorId"), seed=seed) < ASIDE)
+    model = grown_trees.grow(train, features, label, list(range(1, k + 1)), key, f"{out}/model", settings, MAX_ROUNDS, patience, seed)
+    scored = model.predict(data.select("is_train", *key, "fold", label, *features), ["is_train", *key, "fold", label])
+    own = F.struct("fold", F.get("predictions", F.col("fold") - 1).alias("p"))
+    every = F.transform("predictions", lambda p, i: F.struct((i + 1).cast("int").alias("fold"), p.alias("p")))
+    long = scored.select("is_train", *key, label, F.explode(F.when(F.col("is_train"), F.array(own)).otherwise(every)).alias("_p"))
+    long = materialize(long.select("is_train", *key, label, "_p.fold", F.greatest("_p.p", F.lit(0.0)).alias("prediction")), "fold-predictions")
+    stores.save_predictions(long.drop(label), f"{out}/predictions", name)
+    metrics.rmse_report(long.where("is_train"), "prediction", label).write.mode("overwrite").parquet(f"{out}/rmse")
+    spark.createDataFrame(model.importances(), "fold int, feature string, importance double") \
+        .write.mode("overwrite").parquet(f"{out}/importances")
+    return stores.load_predictions(spark, f"{out}/predictions", [name]).drop("model"), model
 
 
 @dataclass
@@ -212,27 +263,22 @@ class SessionLevel:
     predictions: DataFrame   # is_train, row_id, fold, prediction
     rmse: DataFrame
     folds: DataFrame         # fullVisitorId, fold
-    store: str
-    rows: DataFrame = None   # the written session model frame (keys, totals, visit number, revenue)
+    model: grown_trees.Ensemble
+    rows: DataFrame          # the written session frame (keys, totals, visit number, revenue)
 
 
-def session_level_cross_fit_run(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 20,
-                                seed: int = 42, store: str | None = None, model_name: str = "session_gbt") -> SessionLevel:
+def session_level_cross_fit_run(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, patience: int = PATIENCE,
+                                out: str | None = None) -> SessionLevel:
     """Level 1 on the holdout model's session features (channel, device, geography, traffic
     source, totals, visit number and start time), folds grouped by visitor."""
-    frame = session_model_frame(read_sessions(spark, data_dir, row_id=True), BASELINE_CATEGORIES,
-                                start_time=True)
-    rows = frame.rows
-    folds = group_kfold(rows.where(F.col("is_train")), "fullVisitorId", k, seed).persist()
-    data = rows.join(folds, "fullVisitorId", "left")
-    long, _, cached = cross_fit_boosted(data, frame.features, "y", k, rounds, seed, ["row_id"], maxDepth=5)
-    store = store or scratch_path(spark, "predictions")
-    stores.save_predictions(long, store, model_name)
-    cached.unpersist()
-    saved = stores.load_predictions(spark, store, [model_name]).select("is_train", "row_id", "fold", "prediction")
-    labels = rows.where(F.col("is_train")).select("row_id", "y")
-    oof = saved.where(F.col("is_train")).join(labels, "row_id")
-    return SessionLevel(saved, metrics.rmse_report(oof, "prediction", "y"), folds, store, rows)
+    frame = session_model_frame(read_sessions(spark, data_dir, row_id=True), BASELINE_CATEGORIES, start_time=True)
+    folds = materialize(group_kfold(frame.written.where("is_train"), "fullVisitorId", k, seed), "visitor-folds")
+    data = frame.rows.select("is_train", "row_id", "fullVisitorId", "y", *frame.features).join(folds, "fullVisitorId", "left")
+    data = materialize(data.withColumn("fold", F.when(F.col("is_train"), F.col("fold"))), "session-rows")
+    out = out or scratch_path(spark, "session-level")
+    predictions, model = cross_fit_trees(data, frame.features, "y", k, ["row_id"], out, "session_trees",
+                                         grown_trees.Settings(), patience, seed)
+    return SessionLevel(predictions, spark.read.parquet(f"{out}/rmse"), folds, model, frame.written)
 
 
 def session_level_cross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,68 +286,65 @@ def session_level_cross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_level_cross_fit_run(spark, data_dir).predictions
 
 
+def level1_rmse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the session model by fold and over all sessions (fold null), as saved beside its predictions."""
+    return session_level_cross_fit_run(spark, data_dir).rmse
+
+
+def cross_fit_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session model's error on held-aside visitors after every round, with the round chosen for each fold."""
+    model = session_level_cross_fit_run(spark, data_dir).model
+    # A fold has as many rows as it trained rounds, 1000 at most.
+    rows = [(fold, i, error, i == model.best_round(m)) for m, fold in enumerate(model.folds) for i, error in enumerate(model.curve(m), 1)]
+    return spark.createDataFrame(rows, "fold int, round int, stop_rmse double, is_chosen boolean")
+
+
 @dataclass
 class VisitorLevel:
     scores: DataFrame
-    oof: DataFrame
     importances: DataFrame
     rmse: DataFrame
-    table: DataFrame = None
-    features: list = None
-    folds: DataFrame = None
-    store: str = None
-
+    table: DataFrame
+    features: list[str]
+    folds: DataFrame
+    store: str
 
-def _visitor_features(spark: SparkSession, data_dir: str, level1: SessionLevel, cap: int = 12):
-    """Visitor table from session measures and level-1 predictions (fold-averaged for score rows).
 
-    The measures come from level 1's written session frame when it is given, so the JSON
-    cells are not parsed a second time.
-    """
-    if level1.rows is not None:
-        base = level1.rows.select("is_train", "row_id", "fullVisitorId", "visitStartTime",
-                                  F.col("totals_hits").alias("hits"), F.col("totals_pageviews").alias("pageviews"),
-                                  F.col("visit_number").alias("visitNumber"), F.col("revenue").alias("label"))
-    else:
-        sessions = with_totals(read_sessions(spark, data_dir, row_id=True),
-                               ("hits", "pageviews", "transactionRevenue"))
-        base = sessions.select("is_train", "row_id", "fullVisitorId", "visitStartTime",
-                               F.coalesce("hits", F.lit(0.0)).alias("hits"),
-                               F.coalesce("pageviews", F.lit(0.0)).alias("pageviews"),
-                               F.col("visitNumber").cast("double").alias("visitNumber"),
-                               F.col("revenue").alias("label"))
+def visitor_features(level1: SessionLevel, cap: int = 12) -> tuple[DataFrame, list[str]]:
+    """Visitor table from session measures and level-1 predictions (fold-averaged for score rows), written once."""
+    base = level1.rows.select("is_train", "row_id", "fullVisitorId", "visitStartTime",
+                              F.col("totals_hits").alias("hits"), F.col("totals_pageviews").alias("pageviews"),
+                              F.col("visit_number").alias("visitNumber"), F.col("revenue").alias("label"))
     per_row = rollup.average_folds(level1.predictions, ["is_train", "row_id"], "prediction")
-    with_pred = base.join(per_row, ["is_train", "row_id"], "left").withColumn(
-        "q", revenue_from_log(F.coalesce(F.col("prediction"), F.lit(0.0))))
+    with_pred = materialize(base.join(per_row, ["is_train", "row_id"], "left").withColumn(
+        "q", revenue_from_log(F.coalesce(F.col("prediction"), F.lit(0.0)))), "predicted-sessions")
     width = rollup.slot_width(with_pred, cap)
     table = rollup.visitor_table(with_pred, with_pred, ["hits", "pageviews", "visitNumber"], width, cap)
     feats = [c for c in table.columns if c not in ("is_train", "fullVisitorId", "target")]
-    return columns.make_finite(table, feats), feats
+    return materialize(columns.make_finite(table, feats), "visitor-features"), feats
 
 
-def two_level_model_run(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 20, seed: int = 42,
+def two_level_model_run(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42, patience: int = PATIENCE,
                         out_dir: str | None = None) -> VisitorLevel:
-    level1 = session_level_cross_fit_run(spark, data_dir, k=k, seed=seed)
-    table, feats = _visitor_features(spark, data_dir, level1)
-    data = table.join(level1.folds, "fullVisitorId", "left").withColumn(
-        "fold", F.when(F.col("is_train"), F.col("fold")))
-    long, imps, cached = cross_fit_boosted(data, feats, "target", k, rounds, seed, ["fullVisitorId"], maxDepth=4)
-    # Importances are per fold and feature; the level-2 model has a few dozen features.
-    out_dir = out_dir or scratch_path(spark, "two-level")
-    stores.save_predictions(long, f"{out_dir}/predictions", "visitor_gbt")
-    cached.unpersist()
-    saved = stores.load_predictions(spark, f"{out_dir}/predictions", ["visitor_gbt"])
-    oof = saved.where(F.col("is_train")).join(table.where(F.col("is_train")).select("fullVisitorId", "target"),
-                                              "fullVisitorId")
-    importances = spark.createDataFrame(imps, "fold int, feature string, importance double")
-    importances.write.mode("overwrite").parquet(f"{out_dir}/importances")
-    scores = rollup.average_folds(saved.where(~F.col("is_train")), "fullVisitorId", "prediction") \
+    out = out_dir or scratch_path(spark, "two-level")
+    level1 = session_level_cross_fit_run(spark, data_dir, k=k, seed=seed, patience=patience, out=f"{out}/sessions")
+    table, feats = visitor_features(level1)
+    data = materialize(table.join(level1.folds, "fullVisitorId", "left").withColumn(
+        "fold", F.when(F.col("is_train"), F.col("fold"))), "visitor-rows")
+    predictions, _ = cross_fit_trees(data, feats, "target", k, ["fullVisitorId"], out, "visitor_trees",
+                                     grown_trees.Settings(learning_rate=0.05), patience, seed)
+    scores = rollup.average_folds(predictions.where("NOT is_train"), "fullVisitorId", "prediction") \
         .withColumnRenamed("prediction", "PredictedLogRevenue")
-    stores.write_scores(scores, f"{out_dir}/scores")
-    return VisitorLevel(stores.read_scores(spark, f"{out_dir}/scores"), oof,
-                        spark.read.parquet(f"{out_dir}/importances"),
-                        metrics.rmse_report(oof, "prediction", "target"),
-                        table, feats, level1.folds, f"{out_dir}/predictions")
+    stores.write_scores(scores, f"{out}/scores")
+    return VisitorLevel(stores.read_scores(spark, f"{out}/scores"), spark.read.parquet(f"{out}/importances"),
+                        spark.read.parquet(f"{out}/rmse"), table, feats, level1.folds, f"{out}/predictions")
+
+
+def visitor_importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every visitor feature in each fold's model, and its mean over the folds."""
+    saved = two_level_model_run(spark, data_dir).importances
+    mean = saved.groupBy("feature").agg(F.avg("importance").alias("mean_importance"))
+    return saved.join(mean, "feature").select("feature", "fold", "importance", "mean_importance")
 
 
 def two_level_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +365,8 @@ class ClassifierCV:
 
 
 def applicant_default_cv_run(spark: SparkSession, data_dir: str, k: int = 5, rounds: int = 30,
-                             seed: int = 13) -> ClassifierCV:
+                             seed: int = 13, out: str | None = None) -> ClassifierCV:
+    """Cross-validated classifier; ``out`` gets the ``probabilities`` of all applicants and the ``auc`` by fold."""
     app = columns.split_labeled(read_applicants(spark, data_dir))
     numeric = [c for c, t in app.dtypes if c not in ("sk_id_curr", "target", "is_train") and t != "string"]
     dictionary = encoders.category_dictionary(app, APPLICANT_CATEGORIES)
@@ -354,7 +398,11 @@ def applicant_default_cv_run(spark: SparkSession, data_dir: str, k: int = 5, rou
         long = long.unionByName(p)
     per = long.groupBy("sk_id_curr", "is_train").agg(F.avg("probability").alias("probability"))
     oof = long.where(F.col("is_train")).select("fold", "label", F.col("probability").alias("score"))
-    return ClassifierCV(per, metrics.auc_report(oof))
+    out = out or scratch_path(spark, "applicants")
+    per.write.mode("overwrite").parquet(f"{out}/probabilities")
+    metrics.auc_report(oof).write.mode("overwrite").parquet(f"{out}/auc")
+    data.unpersist()
+    return ClassifierCV(spark.read.parquet(f"{out}/probabilities"), spark.read.parquet(f"{out}/auc"))
 
 
 def _positive_probability(vector_col: str):
@@ -393,7 +441,7 @@ def stack_models_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     level2 = two_level_model_run(spark, data_dir)
     stores.save_predictions(visitor_ridge_predictions(level2.table, level2.features, level2.folds),
                             level2.store, "visitor_ridge")
-    models = ["visitor_gbt", "visitor_ridge"]
+    models = ["visitor_trees", "visitor_ridge"]
     long = stores.load_predictions(spark, level2.store, models)
     per_visitor = long.groupBy("model", "is_train", "fullVisitorId").agg(F.avg("prediction").alias("prediction"))
     labels = level2.table.select("is_train", "fullVisitorId", F.col("target").alias("label"))

@@ -6,6 +6,8 @@
 * ``running_visitor_revenue``: per-visitor session count and revenue kept in
   streaming state; each micro-batch merges the updated visitors into a keyed
   table.
+* ``running_visitor_scores``: per-visitor session count and predicted log revenue,
+  by a saved session model.
 * ``running_daily_profile``: per split and day, session and revenue-bearing
   session counts; rows count however late they arrive.
 
@@ -15,10 +17,13 @@ landed and stops; running it again continues from the checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitspark.functions.json_cells import leaf_number, leaf_text, parse_object
+from visitspark.operators.grown_trees import Ensemble
 from visitspark.sources import keyed
 from visitspark.sources.tables import SESSION_SCHEMA
 
@@ -63,6 +68,26 @@ def running_visitor_revenue(spark: SparkSession, folder: str, table: str, checkp
     query.awaitTermination()
 
 
+def running_visitor_scores(spark: SparkSession, folder: str, model: Ensemble, prepare: Callable[[DataFrame], DataFrame], table: str,
+                           checkpoint: str, pattern: str = "*.parquet", files_per_batch: int | None = None) -> None:
+    """Session count and log of one plus the summed revenue predictions per visitor, kept in a keyed table.
+
+    ``prepare`` turns sessions into the model's features.  The sums live in the stream's state, so a restart goes on from them,
+    and late sessions count like others.
+    """
+    scored = model.predict(prepare(session_stream(spark, folder, pattern, files_per_batch)), ["fullVisitorId"])
+    revenue = F.expm1(F.greatest(F.col("predictions")[0], F.lit(0.0)))
+    per_visitor = scored.groupBy("fullVisitorId").agg(F.count(F.lit(1)).alias("sessions"),
+                                                      F.log1p(F.sum(revenue)).alias("PredictedLogRevenue"))
+
+    def upsert(batch: DataFrame, _epoch: int) -> None:
+        keyed.merge(batch.sparkSession, table, batch, ["fullVisitorId"])
+
+    query = (per_visitor.writeStream.outputMode("update").foreachBatch(upsert)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
 def running_daily_profile(spark: SparkSession, folders: dict[bool, tuple[str, str]], table: str,
                           checkpoint: str) -> None:
     """``folders`` maps is_train to (folder, file pattern); both splits form one stream.
