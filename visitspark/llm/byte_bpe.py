@@ -1,30 +1,35 @@
-"""Byte-level BPE encoding and decoding with column expressions.
+"""Byte-level BPE encoding and decoding.
 
 Texts are cut into words by the vocabulary's pattern.  A word starts as its bytes; the neighbouring pair
-with the least rank is merged, over and over, until no pair has a rank.  The ranks are one constant, an array
-of small maps that a hash picks from.  Most words of a corpus are among its frequent ones, so those are
-merged once each into a second constant, and only a word that is not in it is merged where it stands.
+with the least rank is merged, over and over, until no pair has a rank.  Worker processes remember the words that they
+have merged, so a word costs its merges once and not at every occurrence.  Decoding concatenates the tokens' bytes.
 
-Bytes are written as Latin-1 characters, one for each byte.
+In the vocabulary table, bytes are written as Latin-1 characters, one for each byte.
 """
 
 from __future__ import annotations
 
 import base64
+import heapq
 import json
 import os
+from collections.abc import Iterator
+from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitspark.llm.texts import bind, documents
-from visitspark.session import materialize
 
-PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# So many of the most frequent words are held by every task; the others are merged in place.
-FREQUENT = 200_000
-BUCKETS = 1 << 15
-PLACE_BITS = 31
+PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+           r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# Words whose ids a worker process remembers; beyond that it starts anew.
+REMEMBERED = 1_000_000
+# Words of more bytes are merged with a heap, which takes longer for short words but not quadratic time for long ones.
+LONG = 64
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
@@ -34,82 +39,86 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([(base64.b64decode(t).decode("latin-1"), int(r)) for t, r in pairs], "token string, rank int")
 
 
-def _constant_map(table: DataFrame, key: str, value: str, buckets: int = BUCKETS) -> Column:
-    """A small table as a literal: an array of maps, indexed by the hash of the key."""
-    held: list[dict] = [{} for _ in range(buckets)]
-    for bucket, k, v in table.select(F.pmod(F.hash(key), F.lit(buckets)), key, value).toLocalIterator():
-        held[bucket][k] = v
-    # A JSON constant is read once, when the query is planned.
-    return F.from_json(F.lit(json.dumps(held)), f"array<map<string, {dict(table.dtypes)[value]}>>")
-
-
-def _look_up(constant: Column, key: Column, buckets: int = BUCKETS) -> Column:
-    return F.get(constant, F.pmod(F.hash(key), F.lit(buckets)))[key]
-
-
-def latin(word: Column) -> Column:
-    """The UTF-8 bytes of ``word`` as Latin-1 characters."""
-    return F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
-
-
-def merge_word(word: Column, ranks: Column) -> Column:
-    """Token ids of a word given as Latin-1 characters, by ranked merges."""
-    pieces = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substring(word, i, F.lit(1)))
-    start = F.struct(pieces.alias("pieces"), F.lit(False).alias("done"))
-
-    def merge(state: Column, _: Column) -> Column:
-        held = state["pieces"]
-        # The least of rank and place in one number is the first of the pairs with the least rank.
-        pairs = F.transform(F.sequence(F.lit(1), F.size(held) - 1), lambda i: F.shiftleft(
-            _look_up(ranks, F.concat(F.get(held, i - 1), F.get(held, i))).cast("long"), PLACE_BITS).bitwiseOR(i.cast("long")))
-
-        def join(at: Column) -> Column:
-            joined = F.concat(F.slice(held, F.lit(1), at - 1), F.array(F.concat(F.get(held, at - 1), F.get(held, at))),
-                              F.slice(held, at + 2, F.size(held)))
-            return F.when(at.isNull(), F.struct(held.alias("pieces"), F.lit(True).alias("done"))
-                          ).otherwise(F.struct(joined.alias("pieces"), F.lit(False).alias("done")))
-
-        place = F.array_min(pairs).bitwiseAND(F.lit((1 << PLACE_BITS) - 1).cast("long")).cast("int")
-        return F.when(state["done"] | (F.size(held) < 2), state).otherwise(bind(place, join))
-
-    merged = F.aggregate(F.sequence(F.lit(1), F.length(word)), start, merge)
-    return F.transform(merged["pieces"], lambda p: _look_up(ranks, p))
-
-
-def _frequent(words: DataFrame, most: int) -> DataFrame:
-    """The words of the highest frequency classes, as many whole classes as give ``most`` words at most."""
-    counted = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
-    level = F.floor(F.log2("n") * 8)
-    left, least = most, None
-    for row in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
-        left -= row["count"]
-        if left < 0:
+def merge_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of a word: fold the pair with the least rank until none is left."""
+    pieces = [word[i:i + 1] for i in range(len(word))]
+    while len(pieces) > 1:
+        # Of equal ranks the first pair is merged.
+        rank, at = min((ranks.get(a + b, len(ranks) << 8), i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])))
+        if rank == len(ranks) << 8:
             break
-        least = row["level"]
-    return counted.where(level >= least if least is not None else F.lit(False)).select("word")
+        pieces[at:at + 2] = [pieces[at] + pieces[at + 1]]
+    return [ranks[p] for p in pieces]
+
+
+def merge_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """As ``merge_short``, with the pairs in a heap and the pieces linked to their neighbours."""
+    n = len(word)
+    pieces: list[bytes | None] = [word[i:i + 1] for i in range(n)]
+    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    heap = [(ranks[pair], i, pair) for i in range(n - 1) if (pair := word[i:i + 2]) in ranks]
+    heapq.heapify(heap)
+    while heap:
+        _, i, pair = heapq.heappop(heap)
+        j = after[i]
+        if pieces[i] is None or j >= n or pieces[i] + pieces[j] != pair:
+            continue  # one of the two was merged with another piece since
+        pieces[i], pieces[j], after[i] = pair, None, after[j]
+        if after[i] < n:
+            before[after[i]] = i
+        for left in (before[i], i):
+            if left >= 0 and after[left] < n and (new := pieces[left] + pieces[after[left]]) in ranks:
+                heapq.heappush(heap, (ranks[new], left, new))
+    return [ranks[p] for p in pieces if p is not None]
+
+
+class WordMerger:
+    """Token ids of texts; each distinct word is merged once and then remembered."""
+
+    def __init__(self, vocabulary: tuple[tuple[bytes, int], ...], pattern: str, remembered: int):
+        self.ranks, self.cut, self.remembered = dict(vocabulary), regex.compile(pattern), remembered
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """The ids as 32-bit integers."""
+        words = self.cut.findall(text)
+        new = {w for w in words if w not in self.known}
+        if len(self.known) + len(new) > self.remembered:
+            self.known.clear()
+            new = set(words)
+        for word in new:
+            data = word.encode("utf-8", "surrogatepass")
+            ids = (merge_long if len(data) > LONG else merge_short)(data, self.ranks)
+            self.known[word] = np.array(ids, np.int32).tobytes()
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_merger(vocabulary: tuple[tuple[bytes, int], ...], pattern: str, remembered: int) -> WordMerger:
+    """The merger of this worker process, which keeps its words from task to task."""
+    return WordMerger(vocabulary, pattern, remembered)
 
 
 def encode_documents(docs: DataFrame, ranks: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                     pattern: str = PATTERN, frequent: int = FREQUENT) -> DataFrame:
+                     pattern: str = PATTERN, remembered: int = REMEMBERED) -> DataFrame:
     """``id_col`` and ``ids``, the token ids of every whole text.
 
-    ``ranks`` has every single byte.  No text is taken for a special token.  A null or empty text has no ids.
-    ``frequent`` changes the speed, not the result.  Repeated rows are encoded one by one, and other
-    columns of ``docs`` are not read.  An empty table gives an empty result.
+    ``ranks`` has every single byte; it is as large as the vocabulary and goes to every task.  No text is taken for a
+    special token.  A null or empty text has no ids.  ``remembered`` changes the speed, not the result.  Repeated rows
+    are encoded one by one, and other columns of ``docs`` are not read.  An empty table gives an empty result.
     """
-    cut = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")), F.lit(pattern), F.lit(0))
-    rank_map = _constant_map(ranks, "token", "rank")
-    words = _frequent(docs.select(F.explode(F.array_distinct(cut)).alias("word")), frequent)
-    merged = words.select("word", bind(F.struct(latin(F.col("word")).alias("word"), rank_map.alias("ranks")),
-                                       lambda x: merge_word(x["word"], x["ranks"])).alias("ids"))
-    known = _constant_map(materialize(merged, "word-ids"), "word", "ids")
+    vocabulary = tuple((r["token"].encode("latin-1"), r["rank"]) for r in ranks.toLocalIterator())
 
-    def encode(x: Column) -> Column:
-        return F.flatten(F.transform(x["words"], lambda w: F.coalesce(
-            _look_up(x["known"], w), bind(latin(w), lambda b: merge_word(b, x["ranks"])))))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merger = word_merger(vocabulary, pattern, remembered)
+        for batch in batches:
+            found = [merger.encode(text.as_py()) for text in batch.column("text")]
+            ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
+            ids = pa.array(np.frombuffer(b"".join(found), np.int32))
+            yield pa.record_batch([batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), ids)], names=[id_col, "ids"])
 
-    given = F.struct(cut.alias("words"), known.alias("known"), rank_map.alias("ranks"))
-    return docs.select(F.col(id_col), bind(given, encode).alias("ids"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return rows.mapInArrow(run, f"`{id_col}` {dict(rows.dtypes)['id']}, ids array<int>")
 
 
 def decode_ids(ids: Column, ranks: DataFrame) -> Column:
@@ -126,11 +135,11 @@ def encoded_documents(spark: SparkSession, folder: str, ranks_path: str | None =
     return digests(documents(spark, folder), ranks_path)
 
 
-def digests(docs: DataFrame, ranks_path: str | None = None, frequent: int = FREQUENT) -> DataFrame:
+def digests(docs: DataFrame, ranks_path: str | None = None, remembered: int = REMEMBERED) -> DataFrame:
     """Per document the number of token ids and the SHA-256 of the ids and of the decoded bytes."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = read_ranks(docs.sparkSession, path)
-    encoded = encode_documents(docs, ranks, frequent=frequent)
+    encoded = encode_documents(docs, ranks, remembered=remembered)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
