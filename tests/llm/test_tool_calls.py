@@ -64,7 +64,17 @@ def test_empty_table(spark):
     assert link_tool_calls(spark.createDataFrame([], COLUMNS), TOOLS).count() == 0
 
 
+def test_arguments_that_no_text_can_hold(spark):
+    # Made-up arguments: half an emoji, as cut-off texts have it, and lists within lists.
+    rows = [call(1, 1, "half", r'{"a": 1, "b": "\ud83d"}'), call(1, 2, "deep", "[" * 200_000), call(1, 3, "nested", "[" * 100_000 + "]" * 100_000),
+            call(1, 4, "whole", r'{"a": 1, "b": "\ud83d\ude00"}'), answer(1, 5, "whole", "x")]
+    out = {r.call_id: (r.status, json.loads(r.message)["arguments"]) for r in link_tool_calls(spark.createDataFrame(rows, COLUMNS), TOOLS).collect()}
+    assert out["half"] == ("arguments hold half a character", rows[0][6]) and out["whole"] == ("linked", {"a": 1, "b": "\U0001f600"})
+    assert out["deep"][0] == out["nested"][0] == "arguments are nested too deeply" and out["deep"][1] == rows[1][6]
+
+
 def test_schema_faults():
+    assert fault(None, {"type": ["string", "null"]}) == "" and fault(1, {"type": ["string", "null"]}) == "arguments is not of type string or null"
     assert fault({"a": True}, TOOLS["add"]) == "arguments.a is not of type integer"
     assert fault({"a": 1, "c": 2}, TOOLS["add"]) == "arguments.c is none of the values allowed"
     assert fault([1, "x"], {"type": "array", "items": {"type": "number"}}) == "arguments[1] is not of type number"

@@ -28,9 +28,10 @@ def canonical(value: object) -> str:
 
 def fault(value: object, schema: dict, at: str = "arguments") -> str:
     """What is wrong with ``value`` by a JSON schema's type, enum, required, properties, additionalProperties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at} is not of type {kind}"
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, KINDS[k]) and not (isinstance(value, bool) and k in ("integer", "number")) for k in kinds):
+        return f"{at} is not of type {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{at} is none of the values allowed"
     if isinstance(value, dict):
@@ -59,7 +60,8 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     ``status`` is ``linked``, ``no result``, ``no call`` (a result alone), ``circular`` (calls that cite each other in a
     circle, or follow such calls) or what is wrong with the arguments.  Where an identifier is repeated within a
     conversation, its first call gets its first result, and so on.  Rows without an identifier or with
-    another role are no part of a call.  Null arguments are faulty.
+    another role are no part of a call.  Null arguments are faulty, and so are those that hold half a surrogate pair or are
+    nested beyond what a JSON reader takes; their text is then kept as it is.  An empty table gives an empty result.
     """
     same = ["conv_id", "call_id", "nth"]
     nth = F.row_number().over(Window.partitionBy("conv_id", "call_id", "role").orderBy("turn", "text", "arguments"))
@@ -81,7 +83,12 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
             for r in batch.to_pylist():
                 try:
                     arguments = json.loads(r["arguments"] or "")
+                    canonical(arguments).encode()
                     wrong = fault(arguments, tools[r["tool"]]) if r["tool"] in tools else "unknown tool"
+                except UnicodeEncodeError:
+                    arguments, wrong = r["arguments"], "arguments hold half a character"
+                except RecursionError:
+                    arguments, wrong = r["arguments"], "arguments are nested too deeply"
                 except ValueError:
                     arguments, wrong = r["arguments"], "arguments are not JSON"
                 states.append("no call" if not r["called"] else "circular" if r["circular"] else wrong
