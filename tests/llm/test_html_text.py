@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from visitspark.llm import html_text
@@ -57,6 +59,34 @@ def test_menus_without_a_name_are_left_out():
     assert len(html_text.main_text(menu).split("\n")) == 9
 
 
+@pytest.mark.parametrize("tag", [
+    'div style="overflow:hidden"', 'div aria-hidden="false"', 'div title="the hidden valley"', 'div class="side-by-side"', 'h2 id="search"',
+    'section id="comments-on-policy"', "div data-role='search'", "div class='two-columns share-of-voice'"])
+def test_attributes_of_article_text(tag):
+    name = tag.split()[0]
+    page = f"<article><p>{STORY[0]}</p><{tag}>{STORY[1]}</{name}><p>{STORY[2]}</p></article>"
+    assert html_text.main_text(page).split("\n") == STORY[:3]
+
+
+@pytest.mark.parametrize("tag", ["div hidden", "div class='box share-buttons'", "div id=newsletter-signup", "ul role=navigation", "div class=ad"])
+def test_boxes_in_an_article(tag):
+    page = f"<article><p>{STORY[0]}</p><{tag}>{STORY[1]}</{tag.split()[0]}><p>{STORY[2]}</p></article>"
+    assert html_text.main_text(page).split("\n") == [STORY[0], STORY[2]]
+
+
+def test_lines_beside_an_article():
+    story = "".join(f"<p>{p}</p>" for p in STORY)
+    page = f"<div>News for everybody, every day, since nineteen hundred</div><article>{story}</article><div>All rights reserved</div>"
+    assert html_text.main_text(page).split("\n") == STORY
+
+
+@pytest.mark.parametrize("part", ["<p ", "<a href='x' ", "<!", "<p title=\"", "<", "<p><b>"])
+def test_markup_that_is_never_closed(part):
+    start = time.process_time()
+    html_text.main_text(part * 100_000)
+    assert time.process_time() - start < 2
+
+
 def test_every_page_gives_one_row(spark, odd):
     pages = spark.read.parquet(f"{odd}/pages.parquet")
     out = html_text.extracted_pages(spark, odd)
