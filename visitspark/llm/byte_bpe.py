@@ -41,13 +41,17 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
 
 def merge_short(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of a word: fold the pair with the least rank until none is left."""
+    none = 1 << 62
     pieces = [word[i:i + 1] for i in range(len(word))]
-    while len(pieces) > 1:
-        # Of equal ranks the first pair is merged.
-        rank, at = min((ranks.get(a + b, len(ranks) << 8), i) for i, (a, b) in enumerate(zip(pieces, pieces[1:])))
-        if rank == len(ranks) << 8:
-            break
+    pairs = [ranks.get(word[i:i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (rank := min(pairs)) < none:
+        at = pairs.index(rank)  # of equal ranks the first pair is merged
         pieces[at:at + 2] = [pieces[at] + pieces[at + 1]]
+        del pairs[at]
+        if at:
+            pairs[at - 1] = ranks.get(pieces[at - 1] + pieces[at], none)
+        if at < len(pairs):
+            pairs[at] = ranks.get(pieces[at] + pieces[at + 1], none)
     return [ranks[p] for p in pieces]
 
 
