@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from visitspark.operators import encoders, numbering
 
 
@@ -45,3 +47,16 @@ def test_mean_known_vectors_edge_rows_with_and_without_broadcast(spark, monkeypa
     # Repeated tokens count each time; unknown tokens are skipped; no known token gives zeros.
     assert [tuple(r) for r in broadcast] == [(1, 2.0, 1.0), (2, 1.0, 0.0), (3, 0.0, 0.0), (4, 0.0, 0.0),
                                              (5, 0.0, 0.0)]
+
+
+def test_codes_of_values_with_one_prefix(spark):
+    """Values that start alike are numbered by several tasks and still coded in sorted order."""
+    values = [f"https://shop.example/{i:05d}" for i in range(3000)] + ["Z", "a", "é", "\U0001f600"]
+    rows = spark.createDataFrame([(v,) for v in values * 2], "value string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert rows.repartitionByRange("value").select(F.spark_partition_id()).distinct().count() > 4
+        codes = {r.value: r.code for r in encoders.sorted_codes(rows, "value").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert codes == {v: i for i, v in enumerate(sorted(values))}

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitspark.operators.numbering import BROADCAST_BYTES, attach, fits_broadcast, ordered_index
+from visitspark.operators.numbering import BROADCAST_BYTES, attach, fits_broadcast, ordered_index, sorted_index
 from visitspark.session import materialize
 
 # Value lists up to this many entries are inlined as an IN list (a hash set once optimised).
@@ -84,11 +84,9 @@ def first_appearance_codes(rows: DataFrame, column: str, order: list[Column],
     return ordered_index(first, bucket, [F.col("_first"), F.col(column)], "code").drop("_first")
 
 
-def sorted_codes(values: DataFrame, column: str, prefix_chars: int = 2) -> DataFrame:
+def sorted_codes(values: DataFrame, column: str) -> DataFrame:
     """Dictionary (value, code): distinct values coded 0.. in binary (code point) order."""
-    distinct = values.select(column).distinct()
-    bucket = F.substring(F.col(column), 1, prefix_chars)
-    return ordered_index(distinct, bucket, [F.col(column)], "code")
+    return sorted_index(values.select(column).distinct(), [column], "code")
 
 
 def apply_codes(rows: DataFrame, column: str, dictionary: DataFrame, name: str,
@@ -151,13 +149,12 @@ def minmax_scale(rows: DataFrame, bounds: dict[str, tuple[float, float]]) -> Dat
 def category_dictionary(rows: DataFrame, columns: list[str], missing: str = "nan") -> DataFrame:
     """(column, value, code) for many text columns at once: codes 0.. in sorted order per column.
 
-    One unpivot, one distinct and one bucketed numbering for all columns; codes
+    One unpivot, one distinct and one numbering by ranges for all columns; codes
     restart at 0 for each column by subtracting the column's first index.
     """
     long = rows.select(*[F.coalesce(F.col(c).cast("string"), F.lit(missing)).alias(c) for c in columns]) \
         .unpivot([], columns, "column", "value").distinct()
-    bucket = F.concat_ws("\u0000", F.col("column"), F.substring("value", 1, 1))
-    numbered = ordered_index(long, bucket, [F.col("column"), F.col("value")], "_i")
+    numbered = sorted_index(long, ["column", "value"], "_i")
     first = numbered.groupBy("column").agg(F.min("_i").alias("_first"))
     # One row per encoded column: its size is the length of ``columns``.
     return numbered.join(F.broadcast(first), "column").select(

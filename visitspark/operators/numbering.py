@@ -70,6 +70,18 @@ def ordered_index(df: DataFrame, bucket: Column, order: list[Column], name: str
             .drop("_nb", "_no", "_nr"))
 
 
+def sorted_index(df: DataFrame, order: list[str], name: str = "index") -> DataFrame:
+    """Add a 0-based position in the order of the columns ``order``, which must break all ties.
+
+    Spark samples the rows to find ranges of about equal size, so values that share a long prefix are still
+    numbered by several tasks.
+    """
+    ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    # Written once, so that the ranges are the same for the counts and the numbers.
+    ranged = materialize(ranged, "ranges")
+    return ordered_index(ranged, F.col("_range"), [F.col(c) for c in order], name).drop("_range")
+
+
 def hash_bucket(*cols: Column, seed: int = 0, buckets: int = 1024) -> Column:
     """A seeded hash bucket in ``[0, buckets)``; the number of buckets bounds the offset table."""
     return F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(buckets))
