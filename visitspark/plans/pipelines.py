@@ -7,7 +7,6 @@ written rows read back, so the returned DataFrame has a short lineage.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from visitspark.functions import buckets, calendar, crosses
 from visitspark.functions.json_cells import leaf_text, parse_object
 from visitspark.operators import encoders, joins, windows
 from visitspark.operators.numbering import seeded_uniform
+from visitspark.operators.token_vectors import learn_vectors
 from visitspark.plans import features as ft
 from visitspark.session import materialize, scratch_path
 from visitspark.sources import flat_text, keyed, stores
@@ -160,29 +160,18 @@ def category_sentences_sample(spark: SparkSession, data_dir: str, fraction: floa
 
 
 def fit_category_vectors(spark: SparkSession, data_dir: str, seed: int = 5, min_count: int = 5) -> DataFrame:
-    """Word2Vec vectors per category token, learned on a 60% sample of session sentences.
+    """A vector per category token, learned on a 60% sample of session sentences.
 
-    The vector size is the number of category columns and the window twice that.
+    The vector size is the number of category columns.
     """
-    dims = len(ft.SENTENCE_COLUMNS)
     sentences = category_sentences_sample(spark, data_dir, seed=seed)
-    model = Word2Vec(vectorSize=dims, windowSize=2 * dims, minCount=min_count, seed=seed,
-                     inputCol="tokens", outputCol="vec", maxIter=1).fit(sentences)
-    return model.getVectors().select(F.col("word").alias("token"), _array("vector").alias("vector"))
-
-
-def _array(col: str):
-    from pyspark.ml.functions import vector_to_array
-    return vector_to_array(F.col(col))
+    return learn_vectors(sentences, len(ft.SENTENCE_COLUMNS), min_count=min_count, seed=seed)
 
 
 def embedded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session features with the category columns replaced by mean token vectors, saved by split."""
     dims = len(ft.SENTENCE_COLUMNS)
-    vectors = fit_category_vectors(spark, data_dir)
-    root = scratch_path(spark, "category-vectors")
-    vectors.write.mode("overwrite").parquet(root)
-    vectors = spark.read.parquet(root)
+    vectors = materialize(fit_category_vectors(spark, data_dir), "category-vectors")
     sentences = ft.sentence_rows(spark, data_dir)
     embedded = encoders.mean_known_vectors(sentences, "tokens", vectors, dims, ["is_train", "row_id"])
     typed = _typed_with_position(spark, data_dir)
