@@ -55,17 +55,6 @@ def validation_curve(model: GBTRegressionModel, valid: DataFrame) -> list[float]
     return [math.sqrt(max(v, 0.0)) for v in model.evaluateEachIteration(valid, "squared")]
 
 
-def best_round(curve: list[float], patience: int) -> tuple[int, bool]:
-    """(1-based first round with the lowest value, whether the search stopped by patience)."""
-    best, best_i = float("inf"), 0
-    for i, v in enumerate(curve):
-        if v < best:
-            best, best_i = v, i
-        elif i - best_i >= patience:
-            return best_i + 1, True
-    return best_i + 1, False
-
-
 def importances(model, features: list[str]) -> list[tuple[str, float]]:
     vec = model.featureImportances
     return [(f, float(vec[i])) for i, f in enumerate(features)]

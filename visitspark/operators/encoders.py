@@ -59,16 +59,21 @@ def collapse_rare(rows: DataFrame, columns: list[str], kept: DataFrame, other: s
     return result.select(*rows.columns)
 
 
-def collapse_report(rows: DataFrame, collapsed: DataFrame, columns: list[str], key: list[str],
-                    other: str = "other") -> DataFrame:
-    """Per column: distinct values collapsed to ``other`` and distinct train values left."""
-    before = rows.select(*key, *[F.col(c).cast("string") for c in columns]).unpivot(key, columns, "column", "value")
-    after = collapsed.select(*key, *columns).unpivot(key, columns, "column", "new")
-    paired = before.join(after, [*key, "column"])
-    return paired.groupBy("column").agg(
-        F.count_distinct(F.when((F.col("new") == other) & F.col("value").isNotNull()
-                                & (F.col("value") != other), F.col("value"))).alias("values_collapsed"),
-        F.count_distinct(F.when(F.col("is_train"), F.col("new"))).alias("train_values_left"))
+def value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value, train_rows, score_rows) for every value of the columns, null included."""
+    long = rows.select("is_train", *[F.col(c).cast("string") for c in columns]).unpivot(["is_train"], columns, "column", "value")
+    return long.groupBy("column", "value").agg(F.count_if("is_train").alias("train_rows"), F.count_if(~F.col("is_train")).alias("score_rows"))
+
+
+def collapse_report(counts: DataFrame, limit: int, other: str = "other") -> DataFrame:
+    """Per column of ``value_counts``: how many values with at most ``limit`` score rows become ``other``, and how many
+    distinct values the train rows have afterwards."""
+    collapsed = F.col("value").isNull() | (F.col("score_rows") <= limit)
+    is_other = collapsed | (F.col("value") == other)
+    in_train = F.col("train_rows") > 0
+    return counts.groupBy("column").agg(
+        F.count_if(collapsed & (F.col("value") != other)).alias("values_collapsed"),
+        (F.count_if(in_train & ~is_other) + F.max((in_train & is_other).cast("int"))).alias("train_values_left"))
 
 
 def first_appearance_codes(rows: DataFrame, column: str, order: list[Column],

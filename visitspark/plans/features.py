@@ -17,6 +17,7 @@ from visitspark.functions.json_cells import (ADWORDS_KEYS, DECLARED_KEYS, DEVICE
 from visitspark.functions.measures import with_totals
 from visitspark.operators import columns as colops
 from visitspark.operators import encoders, joins, order, validate, windows
+from visitspark.session import materialize, scratch_path
 from visitspark.sources.report import parse_report
 from visitspark.sources.tables import (TRAIN, read_importances, read_report_raw, read_sessions,
                                        read_sessions_table)
@@ -303,16 +304,23 @@ RARE_SPEC = {
 }
 
 
-def collapse_rare_rows(spark: SparkSession, data_dir: str, limit: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """(collapsed rows, per-column report); rare values are judged on score rows only."""
+def collapse_rare_rows(spark: SparkSession, data_dir: str, limit: int = 1000,
+                       out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(collapsed rows, per-column report); rare values are judged on score rows only.
+
+    One count of all values gives both the kept values and the report, which is saved as ``report`` in ``out``.
+    """
+    out = out or scratch_path(spark, "collapsed-values")
     rows = _leaf_rows(spark, data_dir, RARE_SPEC, keep=["is_train", "row_id"])
-    kept = encoders.rare_value_dictionary(rows.where(~F.col("is_train")), RARE_COLUMNS, limit)
+    counts = materialize(encoders.value_counts(rows, RARE_COLUMNS), "value-counts")
+    kept = counts.where(F.col("value").isNotNull() & (F.col("score_rows") > limit)).select("column", "value")
+    encoders.collapse_report(counts, limit).write.mode("overwrite").parquet(f"{out}/report")
     collapsed = encoders.collapse_rare(rows, RARE_COLUMNS, kept).select("is_train", "row_id", *RARE_COLUMNS)
-    report = encoders.collapse_report(rows, collapsed, RARE_COLUMNS, ["is_train", "row_id"])
-    return collapsed, report
+    return collapsed, spark.read.parquet(f"{out}/report")
 
 
 def collapse_rare(spark: SparkSession, data_dir: str, limit: int = 1000) -> DataFrame:
+    """Category values with at most ``limit`` score rows replaced by 'other'; a report of them is saved."""
     return collapse_rare_rows(spark, data_dir, limit)[0]
 
 
@@ -421,7 +429,6 @@ def validate_sessions_tables(spark: SparkSession, data_dir: str, out_dir: str) -
 
 
 def validate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from visitspark.session import scratch_path
     return validate_sessions_tables(spark, data_dir, scratch_path(spark, "validated_sessions"))
 
 

@@ -20,7 +20,7 @@ from visitspark.functions.json_cells import leaf_number, parse_object
 from visitspark.operators import linear, metrics
 from visitspark.operators.folds import last_digit_fold
 from visitspark.operators.rollup import average_folds
-from visitspark.session import materialize
+from visitspark.session import materialize, scratch_path
 from visitspark.sources.tables import TRAIN, read_sessions, read_sessions_table
 
 ABLATION_ALPHA = 0.51932
@@ -57,9 +57,13 @@ class CrossFit:
     models: dict
 
 
-def cross_fit_linear(spark: SparkSession, data_dir: str, alpha: float = 0.0) -> CrossFit:
-    """Out-of-fold ridge (alpha 0: least squares) predictions of log revenue from log hits."""
-    rows = session_xy(read_sessions(spark, data_dir, row_id=True))
+def cross_fit_linear(spark: SparkSession, data_dir: str, alpha: float = 0.0, out: str | None = None) -> CrossFit:
+    """Out-of-fold ridge (alpha 0: least squares) predictions of log revenue from log hits.
+
+    ``out`` gets the score rows' ``fold_average`` and the ``rmse`` by fold and over all train rows.
+    """
+    out = out or scratch_path(spark, "cross-fit")
+    rows = materialize(session_xy(read_sessions(spark, data_dir, row_id=True)), "session-xy")
     train = rows.where(F.col("is_train"))
     moments = linear.fold_moments(train, ["x"], "y", "fold")
     models = linear.out_of_fold_models(moments, lambda m: linear.ridge(m, alpha))
@@ -71,8 +75,9 @@ def cross_fit_linear(spark: SparkSession, data_dir: str, alpha: float = 0.0) ->
              .select("is_train", "row_id", "fold",
                      linear.clipped(linear.per_fold_prediction(models, ["x"])).alias("prediction")))
     predictions = oof.drop("y").unionByName(score)
-    return CrossFit(predictions, average_folds(score.select("row_id", "fold", "prediction")),
-                    metrics.rmse_report(oof, "prediction", "y"), models)
+    average_folds(score.select("row_id", "fold", "prediction")).write.mode("overwrite").parquet(f"{out}/fold_average")
+    metrics.rmse_report(oof, "prediction", "y").write.mode("overwrite").parquet(f"{out}/rmse")
+    return CrossFit(predictions, spark.read.parquet(f"{out}/fold_average"), spark.read.parquet(f"{out}/rmse"), models)
 
 
 def cross_fit(spark: SparkSession, data_dir: str) -> DataFrame:
