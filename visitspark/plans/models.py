@@ -13,16 +13,17 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitspark.functions.calendar import calendar_columns
 from visitspark.functions.json_cells import ADWORDS_KEYS, flatten_declared, leaf_text, parse_object
 from visitspark.functions.measures import with_totals
 from visitspark.functions.target import revenue_from_log
-from visitspark.operators import boosting, columns, encoders, grown_trees, metrics, rollup
+from visitspark.operators import boosting, columns, encoders, grown_trees, joins, linear, metrics, rollup, stacking
 from visitspark.operators.folds import group_kfold, shuffled_kfold
 from visitspark.operators.numbering import seeded_uniform
+from visitspark.operators.svr import out_of_fold_svr
 from visitspark.session import materialize, scratch_path
 from visitspark.sources import keyed, stores
 from visitspark.sources.tables import SCORE, TRAIN, read_applicants, read_sessions
@@ -418,34 +419,76 @@ def applicant_default_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ stacking
 
+def linear_fold_predictions(data: DataFrame, features: list[str], models: dict) -> DataFrame:
+    """Predictions of fold models (intercept, coefficients): out-of-fold rows for train visitors, a row per fold for others."""
+    prediction = linear.clipped(linear.per_fold_prediction(models, features)).alias("prediction")
+    keys = ["is_train", "fullVisitorId", "fold"]
+    every = F.explode(F.array(*[F.lit(int(f)) for f in sorted(models)]))
+    return (data.where("is_train").select(*keys, prediction)
+            .unionByName(data.where("NOT is_train").withColumn("fold", every).select(*keys, prediction)))
+
+
 def visitor_ridge_predictions(table: DataFrame, features: list[str], folds: DataFrame,
                               alpha: float = 1.0) -> DataFrame:
     """Cross-fitted ridge on visitor features: OOF rows for train visitors, per-fold rows for score visitors."""
-    from visitspark.operators import linear
     data = table.join(folds, "fullVisitorId", "left")
-    train = data.where(F.col("is_train"))
-    moments = linear.fold_moments(train, features, "target", "fold")
-    models = linear.out_of_fold_models(moments, lambda m: linear.ridge(m, alpha))
-    oof = train.select("is_train", "fullVisitorId", "fold",
-                       linear.clipped(linear.per_fold_prediction(models, features)).alias("prediction"))
-    score = (data.where(~F.col("is_train"))
-             .withColumn("fold", F.explode(F.array(*[F.lit(int(f)) for f in sorted(models)])))
-             .select("is_train", "fullVisitorId", "fold",
-                     linear.clipped(linear.per_fold_prediction(models, features)).alias("prediction")))
-    return oof.unionByName(score)
+    moments = linear.fold_moments(data.where("is_train"), features, "target", "fold")
+    return linear_fold_predictions(data, features, linear.out_of_fold_models(moments, lambda m: linear.ridge(m, alpha)))
+
+
+def standardised(rows: DataFrame, features: list[str], fit: Column) -> DataFrame:
+    """Features with mean 0 and deviation 1 over the rows where ``fit`` holds; constant ones become 0."""
+    row = rows.where(fit).agg(*[x for c in features for x in (F.avg(c), F.stddev_pop(c))]).first()
+    scaled = {c: (F.col(c) - F.lit(mean)) / F.lit(deviation) if deviation else F.lit(0.0)
+              for c, mean, deviation in zip(features, row[::2], row[1::2])}
+    return rows.withColumns(scaled)
+
+
+CANDIDATES = ["boosted", "ridge", "lasso", "svr"]
+
+
+def stacked_candidates_run(spark: SparkSession, data_dir: str, alpha: float = 0.51932, patience: int = PATIENCE,
+                           out: str | None = None) -> DataFrame:
+    """Cross-fit four visitor models on the same features and folds, and lay their predictions side by side.
+
+    Each model's predictions are stored under its name in ``predictions`` of ``out``; storing one again replaces only its own.
+    """
+    out = out or scratch_path(spark, "candidates")
+    level2 = two_level_model_run(spark, data_dir, patience=patience, out_dir=out)
+    store = f"{out}/predictions"
+    stores.save_predictions(stores.load_predictions(spark, store, ["visitor_trees"]).drop("model"), store, "boosted")
+    data = materialize(standardised(level2.table.join(level2.folds, "fullVisitorId", "left"), level2.features, F.col("is_train")),
+                       "standardised-visitors")
+    train = data.where("is_train")
+    moments = linear.fold_moments(train, level2.features, "target", "fold")
+    fitted = {"ridge": linear.out_of_fold_models(moments, lambda m: linear.ridge(m, alpha)),
+              "lasso": linear.out_of_fold_models(moments, lambda m: linear.lasso(m, alpha)),
+              "svr": out_of_fold_svr(train, level2.features, "target")}
+    for name, models in fitted.items():
+        stores.save_predictions(linear_fold_predictions(data, level2.features, models), store, name)
+    return candidate_matrix(spark, store, level2.table.select("is_train", "fullVisitorId", F.col("target").alias("label")), CANDIDATES)
+
+
+def candidate_matrix(spark: SparkSession, store: str, labels: DataFrame, models: list[str]) -> DataFrame:
+    """One row per visitor with the label and a column per stored model; several folds' predictions are averaged."""
+    per_visitor = stores.load_predictions(spark, store, models).groupBy("model", "is_train", "fullVisitorId").agg(
+        F.avg("prediction").alias("prediction"))
+    return joins.stack_matrix(per_visitor, models, labels)
+
+
+def stacked_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of every candidate visitor model beside the label, one row per labelled visitor."""
+    return stacked_candidates_run(spark, data_dir).where("is_train").select("fullVisitorId", "label", *CANDIDATES)
 
 
 def stack_models_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Visitor boosted trees and visitor ridge, blended by least squares on their OOF columns."""
-    from visitspark.operators import joins, stacking
     level2 = two_level_model_run(spark, data_dir)
     stores.save_predictions(visitor_ridge_predictions(level2.table, level2.features, level2.folds),
                             level2.store, "visitor_ridge")
     models = ["visitor_trees", "visitor_ridge"]
-    long = stores.load_predictions(spark, level2.store, models)
-    per_visitor = long.groupBy("model", "is_train", "fullVisitorId").agg(F.avg("prediction").alias("prediction"))
     labels = level2.table.select("is_train", "fullVisitorId", F.col("target").alias("label"))
-    matrix = joins.stack_matrix(per_visitor, models, labels)
+    matrix = candidate_matrix(spark, level2.store, labels, models)
     scores = stacking.stack_linear(matrix, models)
     out_dir = out_dir or scratch_path(spark, "stacked-scores")
     stores.write_scores(scores, out_dir)
