@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from visitspark.llm import fingerprints as fp
 
@@ -66,3 +67,11 @@ def test_ranges_do_not_change_the_next_row(spark):
     ids = [3 * i for i in range(500)]
     rows = fp.with_next(spark.createDataFrame([(i, i) for i in ids], "k long, v long"), "k", ["v"], rows_per_range=3).collect()
     assert {r.k: r.next_v for r in rows} == {i: ids[n - 1] for n, i in enumerate(ids)}
+
+
+def test_positions_of_very_long_texts(spark):
+    places = [0, 1 << 24, (1 << 31) - 2]
+    entries = F.array(*[fp._entry(F.lit(-5).cast("long"), F.lit(p)) for p in places])
+    text = spark.range(1).select(fp.as_string(entries)).first()[0]
+    hashes, found = zip(*[entry.split("@") for entry in text.split(" ")])
+    assert set(hashes) == {"ffffffff"} and [int(p) for p in found] == places

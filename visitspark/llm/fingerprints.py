@@ -14,9 +14,9 @@ from visitspark.llm.texts import bind, documents
 
 RUN = 5
 WINDOW = 12
-# A chosen entry holds 40 bits of hash over 24 bits of position, counted down from the end so
-# that the rightmost of equal hashes is the least.
-POSITION_BITS = 24
+# A chosen entry holds 32 bits of hash over 31 bits of position, which no array exceeds. Positions
+# are counted down from the end so that the rightmost of equal hashes is the least.
+POSITION_BITS = 31
 LAST = (1 << POSITION_BITS) - 1
 # Scripts written without spaces have one word per character.
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
