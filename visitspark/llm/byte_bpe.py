@@ -26,8 +26,10 @@ from visitspark.llm.texts import bind, documents
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Words whose ids a worker process remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
+# Words whose ids a worker process remembers, some 200 bytes each; beyond that it starts anew.
+REMEMBERED = 150_000
+# Texts whose ids are in memory at a time.
+TEXTS = 500
 # Words of more bytes are merged with a heap, which takes longer for short words but not quadratic time for long ones.
 LONG = 64
 
@@ -115,7 +117,7 @@ def encode_documents(docs: DataFrame, ranks: DataFrame, text_col: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = word_merger(vocabulary, pattern, remembered)
-        for batch in batches:
+        for batch in (b.slice(i, TEXTS) for b in batches for i in range(0, b.num_rows, TEXTS)):
             found = [merger.encode(text.as_py()) for text in batch.column("text")]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
             ids = pa.array(np.frombuffer(b"".join(found), np.int32))
