@@ -56,3 +56,17 @@ def test_embeddings_replace_categories(spark, sf001):
     assert {f"e_{i}" for i in range(7)} <= set(table.columns)
     assert "channelGrouping" not in table.columns
     assert table.where(F.col("e_0").isNull()).count() == 0
+
+
+def test_enriched_features_shuffles_whole_rows_once(spark, sf0001, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pl.enriched_features(spark, sf0001).explain("formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    steps = capsys.readouterr().out.split("\n\n")
+    assert sum(") Exchange" in step and "device_language" in step for step in steps) == 1

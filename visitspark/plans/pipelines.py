@@ -133,20 +133,24 @@ def enriched_features(spark: SparkSession, data_dir: str, limit: int = 1000) ->
     """
     base = _typed_with_position(spark, data_dir)
     cal = calendar.calendar_columns("visitStartTime")
-    enriched = _with_gaps(base.select("*", cal[1], cal[4], cal[3]))
-    present = [c for c in ft.RARE_COLUMNS if c in enriched.columns]
-    kept = encoders.rare_value_dictionary(enriched.where(~F.col("is_train")), present, limit)
-    collapsed = encoders.collapse_rare(enriched, present, kept)
-    flagged = collapsed.withColumn(
+    present = [c for c in ft.RARE_COLUMNS if c in base.columns]
+    kept = encoders.rare_value_dictionary(base.where(~F.col("is_train")), present, limit)
+    collapsed = encoders.collapse_rare(base.select("*", cal[1], cal[4], cal[3]), present, kept)
+    # What comes from other rows is found on a few columns, so that the whole rows are shuffled only once.
+    keys = ["is_train", "visitId", "fullVisitorId", "sessionId"]
+    narrow = base.select(*keys, "row_id", "visitStartTime", "visitNumber", "totals_hits", "totals_pageviews")
+    found = _with_gaps(narrow).withColumn(
         "id_incoherence", F.coalesce(F.col("visitId") != F.col("visitStartTime"), F.lit(True)))
-    flagged = windows.per_key_stats(flagged, ["visitId"], [F.count(F.lit(1)).alias("visitId_count")])
-    flagged = windows.per_key_stats(flagged, ["sessionId"], [F.count(F.lit(1)).alias("sessionId_count")])
-    flagged = windows.per_key_stats(flagged, ["fullVisitorId"], [
+    found = windows.per_key_stats(found, ["visitId"], [F.count(F.lit(1)).alias("visitId_count")], narrow)
+    found = windows.per_key_stats(found, ["sessionId"], [F.count(F.lit(1)).alias("sessionId_count")], narrow)
+    found = windows.per_key_stats(found, ["fullVisitorId"], [
         F.avg("totals_hits").alias("mean_hits_per_visitor"),
         F.avg("totals_pageviews").alias("mean_pageviews_per_visitor"),
-        F.max("visitNumber").alias("max_visits_per_visitor")])
-    report = parse_report(read_report_raw(spark, data_dir))
-    return joins.enrich_sessions(flagged, report).select("*", *crosses.cross_columns())
+        F.max("visitNumber").alias("max_visits_per_visitor")], narrow)
+    found = joins.enrich_sessions(found, parse_report(read_report_raw(spark, data_dir)))
+    added = [c for c in found.columns if c not in narrow.columns]
+    enriched = collapsed.join(found.select("is_train", "row_id", *added), ["is_train", "row_id"])
+    return enriched.select(*keys, *[c for c in collapsed.columns if c not in keys], *added, *crosses.cross_columns())
 
 
 def category_sentences_sample(spark: SparkSession, data_dir: str, fraction: float = 0.6,
