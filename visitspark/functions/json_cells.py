drop_constant: find keys of JSON cells without converting their values

Symptom: drop_constant spends about a third of its CPU time on finding the keys of the device and geoNetwork cells.
Evidence: The stage that lists the keys took 12 s of JVM CPU over 485,246 sessions. It turned every cell into a map of texts, only to drop the values.
Fix: Read only the keys of each cell. Values are still read where keys of nested objects are wanted. Cells that are cut off or repeat a key are left out as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 935 -> 772 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3910 -> 3005 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 87 -> 66 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 962 -> 679 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -197,13 +197,13 @@ def discover_keys(df: DataFrame, cells: list[str], nested: bool = False) -> dict
     """
     rows = None
     for cell in cells:
-        c = F.col(cell)
-        members = F.from_json(F.when(is_json_object(c), c), "map<string,string>")
-        exploded = df.select(F.lit(cell).alias("cell"), F.posexplode(members).alias("pos", "key", "value"))
-        top = exploded.select("cell", "key", F.lit(None).cast("string").alias("child"), "pos",
-                              F.lit(-1).alias("cpos"))
+        c = F.when(is_json_object(cell), F.col(cell))
+        top = df.select(F.lit(cell).alias("cell"), F.posexplode(F.json_object_keys(c)).alias("pos", "key")).select(
+            "cell", "key", F.lit(None).cast("string").alias("child"), "pos", F.lit(-1).alias("cpos"))
         parts = [top]
         if nested:
+            members = F.from_json(c, "map<string,string>")
+            exploded = df.select(F.lit(cell).alias("cell"), F.posexplode(members).alias("pos", "key", "value"))
             inner = exploded.where(is_json_object("value")).select(
                 "cell", "key", "pos", F.posexplode(F.json_object_keys("value")).alias("cpos", "child"))
             parts.append(inner.select("cell", "key", "child", "pos", "cpos"))
