drop_constant: compare texts with the first row instead of sorting out minima and maxima

Symptom: drop_constant takes much CPU time for each GB of sessions.
Evidence: In a profile a quarter of the comparing pass went into minima and maxima of texts, which Spark copies for every row and column outside generated code.
Fix: Read one row, then check in one pass over all rows whether any text differs from it. That needs one boolean for each column and runs as a hash aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 935 -> 772 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3910 -> 3005 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 87 -> 66 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 962 -> 679 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -41,23 +41,27 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
                        for c in df.columns])
 
 
+def differences(df: DataFrame, columns: list[str]) -> list[Column]:
+    """Per column an aggregate: true if the exact text of any row differs from that of the first row.
+
+    Nulls are equal to each other only.  Unlike ``min`` and ``max`` of texts, which Spark copies for every
+    row and can't keep in a hash aggregate, this holds one boolean per column.
+    """
+    texts = [F.col(c).cast("string") for c in columns]
+    # As bytes, so that text that isn't valid UTF-8 comes back as it was.
+    first = df.select(*[t.cast("binary") for t in texts]).first() or [None] * len(texts)
+    return [F.bool_or(~t.eqNullSafe(F.lit(value).cast("string"))) for t, value in zip(texts, first)]
+
+
 def constant_columns(df: DataFrame, columns: list[str]) -> list[str]:
     """Columns with exactly one distinct value, a null counting as a value of its own.
 
-    Constant means all null, or no null and ``min = max`` over the exact text:
-    one pass with min, max and non-null counts, no distinct-count expansion.
+    One pass compares all rows with the first one; without rows every column is constant.
     """
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(columns):
-        text = F.col(c).cast("string")
-        aggs += [F.count(text).alias(f"n{i}"), F.min(text).alias(f"lo{i}"), F.max(text).alias(f"hi{i}")]
-    row = df.agg(*aggs).first()
-    out = []
-    for i, c in enumerate(columns):
-        nonnull = row[f"n{i}"]
-        if nonnull == 0 or (nonnull == row["_n"] and row[f"lo{i}"] == row[f"hi{i}"]):
-            out.append(c)
-    return out
+    if not columns:
+        return []
+    differs = df.agg(*differences(df, columns)).first()
+    return [c for c, d in zip(columns, differs) if not d]
 
 
 def uninformative_columns(df: DataFrame, numeric: list[str], text: list[str],
