visitor_table: read sessions and predictions once each

Symptom: visitor_table takes far more CPU time for each GB than its sums need, and its time grows faster than its input.
Evidence: Seven stages each read both session tables and parsed their JSON again: two for features and label, five for prediction slots, sums and medians.
Fix: Features and label now come from one aggregate. The few columns of the predictions are written once before slots, sums and medians read them. Callers whose predictions are in files already say so and save the second copy. Rows without a visitor are left out as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1280 -> 650 s, shuffle 1.23 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.58 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 453 -> 369 MB; at 6 GB of input CPU 4325 -> 2384 s, shuffle 7.29 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 3.58 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 1026 -> 626 s, shuffle 1.23 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.58 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 453 -> 369 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from visitspark.functions.target import visitor_score
 from visitspark.operators.windows import exact_median, rank_within_group
+from visitspark.session import materialize
 
 VISITOR = "fullVisitorId"
 SPLIT_VISITOR = ["is_train", VISITOR]
@@ -27,8 +28,8 @@ def visitor_revenue(sessions: DataFrame, visitor: str = VISITOR, revenue: str =
 
 
 def visitor_rollup(sessions: DataFrame, features: list[str], keys: list[str] = SPLIT_VISITOR,
-                   with_sum: bool = True, with_std: bool = True) -> DataFrame:
-    """Per key: mean, ``_sum`` and sample ``_std`` (null below two values) of each feature."""
+                   with_sum: bool = True, with_std: bool = True, more: tuple[Column, ...] = ()) -> DataFrame:
+    """Per key: mean, ``_sum`` and sample ``_std`` (null below two values) of each feature, then the aggregates ``more``."""
     aggs: list[Column] = []
     for f in features:
         value = F.col(f).cast("double")
@@ -37,7 +38,7 @@ def visitor_rollup(sessions: DataFrame, features: list[str], keys: list[str] = S
             aggs.append(F.sum(value).alias(f"{f}_sum"))
         if with_std:
             aggs.append(F.stddev_samp(value).alias(f"{f}_std"))
-    return sessions.groupBy(*keys).agg(*aggs)
+    return sessions.groupBy(*keys).agg(*aggs, *more)
 
 
 def longest_visitor(predictions: DataFrame, keys: list[str] = SPLIT_VISITOR,
@@ -110,20 +111,25 @@ def pad_slots(df: DataFrame, width: int, cap: int, prefix: str = "pred_") -> Dat
 
 def visitor_table(sessions: DataFrame, predictions: DataFrame, features: list[str], width: int,
                   cap: int | None = None, keys: list[str] = SPLIT_VISITOR, label: str | None = "label",
-                  value: str = "q") -> DataFrame:
+                  value: str = "q", written: bool = False) -> DataFrame:
     """The level-2 visitor table: feature roll-ups, prediction slots and summaries, label.
 
     ``sessions`` holds keys, the session features and (train rows) ``label``
     per row; ``predictions`` holds keys, ``visitStartTime``, ``row_id`` and the
     revenue-scale prediction ``value``.  All parts are aggregates on the same
-    keys, joined once each.
+    keys, joined once each.  With a label, rows without a key are left out.
+
+    Slots, sums and the median each read the predictions, some twice, so these
+    are written first, unless they are ``written`` already.
     """
     cap = cap or width
-    roll = visitor_rollup(sessions, features, keys)
     if label:
-        lab = sessions.groupBy(*keys).agg(
-            F.when(F.col("is_train"), F.log1p(F.coalesce(F.sum(label), F.lit(0.0)))).alias("target"))
-        roll = roll.join(lab, keys)
+        target = F.when(F.col("is_train"), F.log1p(F.coalesce(F.sum(label), F.lit(0.0)))).alias("target")
+        roll = visitor_rollup(sessions.dropna(subset=keys), features, keys, more=(target,))
+    else:
+        roll = visitor_rollup(sessions, features, keys)
+    if not written:
+        predictions = materialize(predictions.select(*keys, "visitStartTime", "row_id", value), "visitor-predictions")
     slots = pad_slots(prediction_slots(predictions, width, value, keys), width, cap)
     summary = prediction_summary(predictions, value, cap, keys)
     return roll.join(slots, keys, "left").join(summary, keys, "left")
