@@ -33,3 +33,15 @@ def test_texts_are_compared_in_a_hash_aggregate(spark):
     compared = rows.groupBy("is_train").agg(*columns.differences(rows, ["a"]))
     plan = compared._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_columns_without_variation_in_a_split(spark):
+    rows = spark.createDataFrame(
+        [(True, 0.0, None, 1.0, "a", "x", None), (True, None, 2.0, 2.0, "a", "y", None), (False, 1.0, 3.0, 1.0, "a", "x", "z"),
+         (False, 2.0, 4.0, 2.0, None, "y", None), (None, 1.0, 5.0, 3.0, "a", "x", "z"), (None, 2.0, 6.0, 4.0, "b", "x", None)],
+        "is_train boolean, zero double, gap double, number double, same string, late string, empty string")
+    numeric, text = ["zero", "gap", "number"], ["same", "late", "empty"]
+    assert columns.uninformative_columns(rows, numeric, text, ["nested"]) == ["zero", "same", "late", "empty", "nested"]
+    assert columns.uninformative_columns(rows.where("is_train IS NOT NULL"), numeric, text) == ["zero", "same", "empty"]
+    assert columns.uninformative_columns(rows.limit(0), numeric, text, ["nested"]) == ["nested"]
+    assert columns.uninformative_columns(rows, numeric, []) == ["zero"]
